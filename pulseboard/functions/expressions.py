@@ -11,9 +11,6 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-AsOf = "str | dt.datetime | Column | None"
-
-
 def round_half_even(x: Column, places: int = 2) -> Column:
     """Round a double by scaling: ``rint(x * 10^places) / 10^places``.
 
@@ -26,14 +23,18 @@ def round_half_even(x: Column, places: int = 2) -> Column:
 
 
 def percent(part: Column, whole: Column, places: int = 2) -> Column:
-    """``part * 100 / whole`` as a rounded double; null when ``whole`` is 0."""
-    ratio = part.cast("double") * F.lit(100.0) / F.nullif(whole, F.lit(0)).cast("double")
-    return round_half_even(ratio, places)
+    """``part * 100 / whole`` as a rounded double; null when ``whole`` is 0.
+
+    Written with ``when`` rather than ``nullif`` so the expression stays a plain
+    projection that Spark can fold into a top-k (``TakeOrderedAndProject``).
+    """
+    value = part.cast("double") * F.lit(100.0) / whole.cast("double")
+    return F.when(whole != F.lit(0), round_half_even(value, places))
 
 
 def ratio(part: Column, whole: Column, places: int = 2) -> Column:
     """``part / whole`` as a rounded double; null when ``whole`` is 0."""
-    return round_half_even(part.cast("double") / F.nullif(whole, F.lit(0)).cast("double"), places)
+    return F.when(whole != F.lit(0), round_half_even(part.cast("double") / whole.cast("double"), places))
 
 
 def count_where(pred: Column) -> Column:

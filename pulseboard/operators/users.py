@@ -49,17 +49,13 @@ FROM user_events GROUP BY user_id
 def top_users_by_events(events: DataFrame, k: int = 20) -> DataFrame:
     """The k users with most events and their share of all events.
 
-    The grand total is a scalar subquery on the same aggregate; Spark reuses
-    the aggregate's shuffle, and the top-k never moves the full user list.
+    The top k are picked first (a bounded top-k, never a global sort of all
+    users); the grand total is a scalar subquery counting the table's rows.
     """
     per_user = events.groupBy("user_id").agg(F.count("*").alias("events"))
-    total = per_user.select(F.sum("events")).scalar()
-    return (
-        per_user.orderBy(F.col("events").desc(), F.col("user_id"))
-        .limit(k)
-        .select("user_id", "events", percent(F.col("events"), total).alias("share_pct"))
-        .orderBy(F.col("events").desc(), F.col("user_id"))
-    )
+    top = per_user.orderBy(F.col("events").desc(), F.col("user_id")).limit(k)
+    total = events.select(F.count("*")).scalar()
+    return top.select("user_id", "events", percent(F.col("events"), total).alias("share_pct"))
 
 
 TOP_USERS_BY_EVENTS_SQL = """
