@@ -8,7 +8,7 @@ projection per row: no shuffle, no Python.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulseboard.functions import payload as P
@@ -32,23 +32,36 @@ def parse_messages(log: DataFrame, keep_wrapped: bool = False) -> DataFrame:
     return out
 
 
+def keep_rows(parsed: DataFrame, keep: Column, columns) -> DataFrame:
+    """Rows of ``parsed`` where ``keep`` holds, projected to ``columns``.
+
+    A plain ``where`` on a parsed column is pushed by the optimizer below the
+    projection that parses the payload (and below any repartition), where it
+    re-derives the column from the raw text: every message would be parsed
+    twice, the first time before the rows are spread over the cluster. Passing
+    the rows through a generator keeps the test above the single parse.
+    """
+    rows = F.filter(F.array(F.struct(*columns, keep.alias("_keep"))), lambda r: r["_keep"])
+    return parsed.select(F.inline(rows)).drop("_keep")
+
+
 def accepted_events(log: DataFrame) -> DataFrame:
     """Fact rows of the accepted messages, one per message, repeats kept."""
-    return parse_messages(log).where(F.col("reject_reason").isNull()).select(*USER_EVENT_COLUMNS)
+    parsed = parse_messages(log)
+    return keep_rows(parsed, F.col("reject_reason").isNull(), USER_EVENT_COLUMNS)
 
 
 def accepted_with_log(log: DataFrame) -> DataFrame:
     """Accepted messages with their log coordinates and event columns."""
-    return parse_messages(log).where(F.col("reject_reason").isNull()).drop("reject_reason")
+    parsed = parse_messages(log)
+    return keep_rows(parsed, F.col("reject_reason").isNull(), [*LOG_COLUMNS, *USER_EVENT_COLUMNS])
 
 
 def quarantined(log: DataFrame) -> DataFrame:
     """Rejected messages: position, raw value and the reason."""
-    return (
-        parse_messages(log)
-        .where(F.col("reject_reason").isNotNull())
-        .select("log_partition", "log_offset", "broker_ts", F.col("payload").alias("value"), "reject_reason")
-    )
+    parsed = parse_messages(log)
+    cols = ["log_partition", "log_offset", "broker_ts", F.col("payload").alias("value"), "reject_reason"]
+    return keep_rows(parsed, F.col("reject_reason").isNotNull(), cols)
 
 
 def encode_events(events: DataFrame) -> DataFrame:

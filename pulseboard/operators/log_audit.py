@@ -32,11 +32,10 @@ def reject_reason_summary(log: DataFrame) -> DataFrame:
 def unexpected_payload_keys(log: DataFrame) -> DataFrame:
     """Top-level payload keys outside the nine event fields, with counts and times."""
     parsed = parse_messages(log, keep_wrapped=True)
-    objects = parsed.where(
-        F.col("reject_reason").isNull()
-        | F.col("reject_reason").isin(P.BAD_TIMESTAMP, P.BAD_FIELD_TYPE)
-    )
-    keys = objects.select("broker_ts", F.explode(P.top_level_keys(F.col("_json"))).alias("payload_key"))
+    is_object = F.col("reject_reason").isNull() | F.col("reject_reason").isin(P.BAD_TIMESTAMP, P.BAD_FIELD_TYPE)
+    # Keys of non-objects are empty, so every message can go through the explode.
+    object_keys = F.when(is_object, P.top_level_keys(F.col("_json")))
+    keys = parsed.select("broker_ts", F.explode(object_keys).alias("payload_key"))
     return (
         keys.where(~F.col("payload_key").isin(*EVENT_FIELDS))
         .groupBy("payload_key")

@@ -13,12 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulseboard.operators import dashboard, rollups
-from pulseboard.operators.ingest import accepted_events, encode_events, parse_messages
+from pulseboard.operators.ingest import accepted_events, encode_events, quarantined
 from pulseboard.operators.quality import deduplicate_events as distinct_rows
-from pulseboard.schemas import USER_EVENT_COLUMNS
+from pulseboard.schemas import WIRE_EVENTS
 from pulseboard.session import checkpoint_root, fresh_dir, prepare
 from pulseboard.sources import tables
-from pulseboard.sources.log import file_log_stream, publish_to_folder
+from pulseboard.sources.log import file_log_stream, publish_to_folder, spread_stream
 from pulseboard.sources.warehouse import Warehouse
 from pulseboard.streaming.ingest import IngestPaths, ingest_available, read_facts, read_quarantine
 
@@ -34,7 +34,8 @@ def _warehouse(spark: SparkSession, out_dir: str | None, name: str) -> Warehouse
 
 def wire_log_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored message log read as a stream."""
-    return file_log_stream(spark, tables_dir, "wire_events.parquet")
+    splits = spark.read.schema(WIRE_EVENTS).parquet(tables.table_path(tables_dir, "wire_events")).rdd.getNumPartitions()
+    return spread_stream(file_log_stream(spark, tables_dir, "wire_events.parquet"), splits)
 
 
 # -- ingest -------------------------------------------------------------------
@@ -105,12 +106,9 @@ def backfill(wh: Warehouse, log: DataFrame, first_date, last_date) -> DataFrame:
     and running it again with the same range gives the same table.
     """
     days = _dates(first_date, last_date)
-    parsed = parse_messages(log)
     in_range = F.col("event_date").between(F.lit(days[0]).cast("date"), F.lit(days[-1]).cast("date"))
-    accepted = parsed.where(F.col("reject_reason").isNull() & in_range).select(*USER_EVENT_COLUMNS)
-    rejected = parsed.where(F.col("reject_reason").isNotNull()).select(
-        "log_partition", "log_offset", "broker_ts", F.col("payload").alias("value"), "reject_reason"
-    )
+    accepted = accepted_events(log).where(in_range)
+    rejected = quarantined(log)
     wh.replace_partitions(FACTS, clustered_by_day_user_time(accepted), days)
     wh.overwrite(f"{QUARANTINE_TABLE}_backfill_{days[0]}_{days[-1]}", rejected)
     return wh.read(FACTS)

@@ -20,7 +20,21 @@ def table_path(tables_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one stored table with its fixed schema (no inference)."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
+    return spread(spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name)))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores when the scan yields fewer splits than cores.
+
+    A table stored as a few large row groups scans as a few tasks, and all
+    work before the first shuffle (parsing, filters, partial aggregation) would
+    run in those tasks alone. A round-robin repartition is added only then; a
+    large table already scans as many splits and is left as it is.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def user_events(spark: SparkSession, tables_dir: str) -> DataFrame:
