@@ -64,14 +64,23 @@ def ingest_quarantine(spark, tables_dir, out_dir=None):
 
 
 # -- layout and cleaning ----------------------------------------------------
-def clustered_by_day_user_time(events: DataFrame) -> DataFrame:
-    """Rows range-partitioned and sorted by (event_date, user_id, timestamp).
+def clustered(df: DataFrame, *keys: str) -> DataFrame:
+    """Rows range-partitioned and sorted on ``keys``, the first being the table's partition column.
 
-    Range partitioning splits a busy day, or a busy user within a day, across
-    several tasks, so files stay even and each day gets few files.
+    Each task then holds a contiguous key range, so a day-partitioned write
+    makes about one file per task plus one per day, instead of one per task
+    and day. Because later keys split a busy day across tasks, files stay even.
     """
-    keys = ["event_date", "user_id", "timestamp"]
-    return events.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    return df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+
+
+def clustered_by_day_user_time(events: DataFrame) -> DataFrame:
+    """Fact rows clustered by (event_date, user_id, timestamp)."""
+    return clustered(events, "event_date", "user_id", "timestamp")
+
+
+def _clustered_kpis(kpis: DataFrame) -> DataFrame:
+    return clustered(kpis, "window_date", "window_start", "action", "region")
 
 
 def compact_events_layout(spark, tables_dir, out_dir=None):
@@ -119,7 +128,7 @@ def backfill_event_dates(spark, tables_dir, first_date="2024-03-08", last_date="
     prepare(spark)
     wh = _warehouse(spark, out_dir, "backfill")
     if not wh.exists(FACTS):
-        wh.overwrite(FACTS, tables.user_events(spark, tables_dir), ["event_date"])
+        wh.overwrite(FACTS, clustered_by_day_user_time(tables.user_events(spark, tables_dir)), ["event_date"])
     return backfill(wh, tables.wire_events(spark, tables_dir), first_date, last_date)
 
 
@@ -150,7 +159,8 @@ def minute_kpis(spark, tables_dir, out_dir=None):
     """Compute one-minute KPIs from the fact table and store them by day."""
     prepare(spark)
     wh = _warehouse(spark, out_dir, "kpis")
-    wh.overwrite(KPIS, _with_window_date(rollups.minute_kpis(tables.user_events(spark, tables_dir))), ["window_date"])
+    kpis = _with_window_date(rollups.minute_kpis(tables.user_events(spark, tables_dir)))
+    wh.overwrite(KPIS, _clustered_kpis(kpis), ["window_date"])
     return wh.read(KPIS).drop("window_date")
 
 
@@ -163,14 +173,14 @@ def replay_windows(wh: Warehouse, log: DataFrame) -> DataFrame:
     checkpoint_root(log.sparkSession)
     replayed = _with_window_date(rollups.minute_kpis(accepted_events(log))).checkpoint()
     if not wh.exists(KPIS):
-        wh.overwrite(KPIS, replayed, ["window_date"])
+        wh.overwrite(KPIS, _clustered_kpis(replayed), ["window_date"])
         return replayed.drop("window_date")
     # One value per replayed day: a short list.
     days = [r.window_date.isoformat() for r in replayed.select("window_date").distinct().collect()]
     windows = replayed.select("window_start").distinct()
     stored = wh.read(KPIS)
     kept = stored.where(F.col("window_date").cast("string").isin(days)).join(windows, "window_start", "left_anti")
-    wh.replace_partitions(KPIS, kept.unionByName(replayed), days)
+    wh.replace_partitions(KPIS, _clustered_kpis(kept.unionByName(replayed)), days)
     return replayed.drop("window_date")
 
 
@@ -180,7 +190,7 @@ def replay_minute_kpis(spark, tables_dir, out_dir=None):
     wh = _warehouse(spark, out_dir, "replay")
     if not wh.exists(KPIS):
         initial = _with_window_date(rollups.minute_kpis(tables.user_events(spark, tables_dir)))
-        wh.overwrite(KPIS, initial, ["window_date"])
+        wh.overwrite(KPIS, _clustered_kpis(initial), ["window_date"])
     replayed = replay_windows(wh, tables.wire_events(spark, tables_dir))
     windows = replayed.select("window_start").distinct()
     return wh.read(KPIS).join(windows, "window_start", "left_semi").drop("window_date")

@@ -18,18 +18,20 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, tables_dir: str, name: str, spread_rows: bool = False) -> DataFrame:
     """Read one stored table with its fixed schema (no inference)."""
-    return spread(spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name)))
+    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
+    return spread(df) if spread_rows else df
 
 
 def spread(df: DataFrame) -> DataFrame:
     """Spread rows over all cores when the scan yields fewer splits than cores.
 
     A table stored as a few large row groups scans as a few tasks, and all
-    work before the first shuffle (parsing, filters, partial aggregation) would
-    run in those tasks alone. A round-robin repartition is added only then; a
-    large table already scans as many splits and is left as it is.
+    work before the first shuffle would run in those tasks alone. That matters
+    for CPU-heavy work such as parsing the message log, where a round-robin
+    repartition is added only then; a large table already scans as many splits
+    and is left as it is. Light aggregations gain nothing from the extra stage.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
@@ -42,7 +44,8 @@ def user_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def wire_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "wire_events")
+    """The message log; every job parses it, so coarse scans are spread."""
+    return read_table(spark, tables_dir, "wire_events", spread_rows=True)
 
 
 def hourly_engagement(spark: SparkSession, tables_dir: str) -> DataFrame:
