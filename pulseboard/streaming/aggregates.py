@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from pulseboard.functions.sketches import approx_distinct
 from pulseboard.operators.ingest import accepted_events
-from pulseboard.operators.rollups import merge_partials, sketch_partials
+from pulseboard.operators.rollups import fold_partials, merge_partials, sketch_partials
 from pulseboard.schemas import ENGAGEMENT_KPIS, HOURLY_PARTIALS
 from pulseboard.sources.warehouse import Warehouse
 from pulseboard.streaming.common import with_trigger
@@ -59,13 +59,41 @@ def read_kpis(spark: SparkSession, table_path: str) -> DataFrame:
     return spark.read.schema(ENGAGEMENT_KPIS).parquet(table_path)
 
 
-def start_hourly_rollup(log: DataFrame, warehouse_root: str, checkpoint: str, trigger: dict | None = None):
-    """Store hourly sketch partials for every ingest micro-batch."""
+# Batch id under which folded partials of earlier batches are stored.
+COMPACTED_BATCH = -1
+
+
+def compact_partials(wh: Warehouse, before: int) -> None:
+    """Fold the partials of all batches before ``before`` into one part, in one commit.
+
+    The table then holds one part per key for the history plus the latest
+    batches, so reading it stays cheap however long the stream runs. The
+    current batch is never folded, so replaying it still overwrites only its
+    own partials.
+    """
+    state = wh.current(PARTIALS_TABLE)
+    older = sorted({v for part in state["parts"] for v in part["values"] if int(v) < before})
+    if len(older) < 2:
+        return
+    partials = wh.read(PARTIALS_TABLE).where(F.col("batch_id") < F.lit(before))
+    wh.replace_partitions(PARTIALS_TABLE, fold_partials(partials, COMPACTED_BATCH), older + [str(COMPACTED_BATCH)])
+
+
+def start_hourly_rollup(
+    log: DataFrame, warehouse_root: str, checkpoint: str, trigger: dict | None = None, compact_every: int = 50
+):
+    """Store hourly sketch partials for every ingest micro-batch.
+
+    Every ``compact_every`` batches, partials of earlier batches are folded
+    into one part (see ``compact_partials``).
+    """
     Warehouse(log.sparkSession, warehouse_root).create_if_absent(PARTIALS_TABLE, HOURLY_PARTIALS, ["batch_id"])
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
-        partials = sketch_partials(batch, batch_id)
-        Warehouse(batch.sparkSession, warehouse_root).replace_partitions(PARTIALS_TABLE, partials, [str(batch_id)])
+        wh = Warehouse(batch.sparkSession, warehouse_root)
+        wh.replace_partitions(PARTIALS_TABLE, sketch_partials(batch, batch_id), [str(batch_id)])
+        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
+            compact_partials(wh, before=batch_id)
 
     writer = (
         accepted_events(log).writeStream.foreachBatch(store_batch)

@@ -104,6 +104,24 @@ def test_stream_rollup_matches_batch_and_survives_replays(spark, data_dir, scrat
     assert_same_rows(spark_rows(merged), spark_rows(exact))
 
 
+def test_compacted_rollup_partials_still_merge_exactly(spark, data_dir, scratch):
+    log_dir = os.path.join(scratch, "log")
+    os.makedirs(log_dir)
+    src = tables.wire_events(spark, str(data_dir / "odd")).toPandas()
+    for i in range(6):
+        _segment(log_dir, f"seg-{i:03d}.parquet", list(src.iloc[i::6].itertuples(index=False, name=None)))
+    root = f"{scratch}/rollup"
+    run_to_end(aggregates.start_hourly_rollup(file_log_stream(spark, log_dir, max_files_per_trigger=1), root,
+                                              f"{root}/_ck", {"availableNow": True}, compact_every=2))
+    from pulseboard.sources.warehouse import Warehouse
+
+    state = Warehouse(spark, root).current(aggregates.PARTIALS_TABLE)
+    batches = sorted(int(v) for p in state["parts"] for v in p["values"])
+    assert batches[0] == aggregates.COMPACTED_BATCH and len(batches) <= 3
+    exact = rollups.hourly_rollup(ingest.accepted_events(tables.wire_events(spark, str(data_dir / "odd"))))
+    assert_same_rows(spark_rows(aggregates.read_hourly_rollup(spark, root)), spark_rows(exact))
+
+
 def test_stream_action_totals_equal_batch(spark, data_dir, scratch):
     src = str(data_dir / "odd")
     got = streams.stream_action_totals(spark, src, out_dir=scratch)
