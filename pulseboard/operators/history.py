@@ -271,17 +271,21 @@ FROM user_events GROUP BY session_id
 
 
 def value_domain_check(events: DataFrame) -> DataFrame:
-    """Stored actions and platforms outside their known values, with counts and times."""
-    def unknown(column: str, known) -> DataFrame:
-        return (
-            events.where(~F.col(column).isin(*known))
-            .groupBy(F.col(column).alias("value"))
-            .agg(F.count("*").alias("events"), F.min("timestamp").alias("first_seen"),
-                 F.max("timestamp").alias("last_seen"))
-            .select(F.lit(column).alias("column_name"), "value", "events", "first_seen", "last_seen")
-        )
-
-    return unknown("action", KNOWN_ACTIONS).unionByName(unknown("platform", KNOWN_PLATFORMS))
+    """Stored actions and platforms outside their known values, with counts and times.
+
+    One scan: each row yields its (column, value) pairs, of which only unknown
+    values are kept before the aggregation.
+    """
+    def pair(column: str, known) -> F.Column:
+        unknown = ~F.col(column).isin(*known)
+        return F.struct(F.lit(column).alias("column_name"), F.col(column).alias("value"), unknown.alias("unknown"))
+
+    pairs = F.filter(F.array(pair("action", KNOWN_ACTIONS), pair("platform", KNOWN_PLATFORMS)), lambda p: p["unknown"])
+    return (
+        events.select("timestamp", F.inline(pairs))
+        .groupBy("column_name", "value")
+        .agg(F.count("*").alias("events"), F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen"))
+    )
 
 
 VALUE_DOMAIN_CHECK_SQL = """
