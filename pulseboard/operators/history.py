@@ -319,3 +319,23 @@ def approx_content_reach(events: DataFrame) -> DataFrame:
     return events.groupBy("content_id").agg(
         F.count("*").alias("events"), approx_distinct("user_id").alias("approx_unique_users")
     )
+
+
+def content_trending_score(events: DataFrame, k: int = 10, baseline_hours: int = 24) -> DataFrame:
+    """Per hour, the k content ids whose events grow most against their own recent past.
+
+    score = (events in the hour + 1) / (mean hourly events over the previous
+    ``baseline_hours`` hours + 1), with hours without events counted as 0, so
+    content that is always popular does not crowd out content that is rising.
+    The baseline is a range window over one row per (content, hour).
+    """
+    per_hour = events.groupBy("content_id", hour_of().alias("hour")).agg(F.count("*").alias("events"))
+    seconds = F.unix_seconds("hour")
+    past = Window.partitionBy("content_id").orderBy(seconds).rangeBetween(-baseline_hours * 3600, -1)
+    baseline = F.coalesce(F.sum("events").over(past), F.lit(0)).cast("double") / F.lit(float(baseline_hours))
+    scored = per_hour.select(
+        "hour", "content_id", "events", baseline.alias("baseline"),
+        ((F.col("events") + F.lit(1.0)) / (baseline + F.lit(1.0))).alias("score"),
+    )
+    rank = F.row_number().over(Window.partitionBy("hour").orderBy(F.col("score").desc(), F.col("content_id")))
+    return scored.withColumn("rank_in_hour", rank.cast("int")).where(F.col("rank_in_hour") <= k)

@@ -99,3 +99,13 @@ def key_user_mismatch(log: DataFrame) -> DataFrame:
     return accepted.where(F.col("msg_key").isNull() | (F.col("msg_key") != F.col("user_id"))).select(
         "log_partition", "log_offset", "msg_key", "user_id"
     )
+
+
+def ingest_throughput_by_partition(log: DataFrame) -> DataFrame:
+    """Accepted and rejected messages per log partition and minute of arrival."""
+    parsed = parse_messages(log).select("log_partition", "broker_ts", "reject_reason")
+    return parsed.groupBy("log_partition", F.date_trunc("minute", "broker_ts").alias("minute")).agg(
+        F.count("*").alias("messages"),
+        F.count_if(F.col("reject_reason").isNull()).alias("accepted"),
+        F.count_if(F.col("reject_reason").isNotNull()).alias("rejected"),
+    )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pulseboard.operators import dashboard, freshness, history, log_audit, quality, rollups, users
+from pulseboard.operators import dashboard, freshness, history, log_audit, quality, rollups, sessions, users
 from pulseboard.session import prepare
 from pulseboard.sources import tables
 
@@ -131,6 +131,10 @@ def approx_content_reach(spark, tables_dir):
     return history.approx_content_reach(_events(spark, tables_dir))
 
 
+def content_trending_score(spark, tables_dir):
+    return history.content_trending_score(_events(spark, tables_dir))
+
+
 # -- users --------------------------------------------------------------------
 def user_activity_summary(spark, tables_dir):
     return users.user_activity_summary(_events(spark, tables_dir))
@@ -148,6 +152,10 @@ def daily_new_users(spark, tables_dir):
     return users.daily_new_users(_events(spark, tables_dir))
 
 
+def user_sessions(spark, tables_dir):
+    return sessions.user_sessions(_events(spark, tables_dir))
+
+
 # -- quality ------------------------------------------------------------------
 def duplicate_events(spark, tables_dir):
     return quality.duplicate_events(_events(spark, tables_dir))
@@ -197,3 +205,7 @@ def arrival_lag_percentiles(spark, tables_dir):
 
 def late_arrivals(spark, tables_dir):
     return freshness.late_arrivals(_log(spark, tables_dir))
+
+
+def ingest_throughput_by_partition(spark, tables_dir):
+    return log_audit.ingest_throughput_by_partition(_log(spark, tables_dir))

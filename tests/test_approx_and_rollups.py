@@ -87,3 +87,19 @@ def test_additive_merge_is_split_independent(spark, data_dir):
     staged = rollups.merge_additive(left).unionByName(rollups.merge_additive(right))
     assert {tuple(r) for r in rollups.merge_additive(staged).collect()} == whole
     assert partials.agg(F.sum("event_count")).first()[0] == sum(r[3] for r in whole)
+
+
+def test_trending_score_matches_plain_python(spark, data_dir):
+    from collections import Counter, defaultdict
+
+    events = tables.user_events(spark, str(data_dir / "odd"))
+    counts = Counter()
+    for r in events.select("content_id", F.date_trunc("hour", "timestamp").alias("h")).collect():
+        counts[(r.content_id, r.h)] += 1
+    scores = defaultdict(list)
+    for (c, h), n in counts.items():
+        past = sum(m for (c2, h2), m in counts.items() if c2 == c and 0 < (h - h2).total_seconds() <= 24 * 3600)
+        scores[h].append((-(n + 1) / (past / 24 + 1), c, n))
+    want = {(h, i + 1, c, n) for h, lst in scores.items() for i, (_, c, n) in enumerate(sorted(lst)[:10])}
+    got = {(r.hour, r.rank_in_hour, r.content_id, r.events) for r in history.content_trending_score(events).collect()}
+    assert got == want

@@ -77,3 +77,17 @@ def test_reject_summary_adds_up_to_quarantine(log, log_rows):
     got = {(r.hour, r.reject_reason): r.rejected for r in log_audit.reject_reason_summary(log).collect()}
     assert got == dict(want)
     assert sum(got.values()) == log_audit.ingest_quarantine(log).count()
+
+
+def test_ingest_throughput_by_partition(log, log_rows):
+    want = Counter()
+    for r in log_rows:
+        reason, _ = reference_parse.parse(r.payload)
+        key = (r.log_partition, r.broker_ts.replace(second=0, microsecond=0))
+        want[key + ("accepted" if reason is None else "rejected",)] += 1
+    got = log_audit.ingest_throughput_by_partition(log).collect()
+    assert sum(r.messages for r in got) == len(log_rows)
+    for r in got:
+        assert r.accepted == want[(r.log_partition, r.minute, "accepted")]
+        assert r.rejected == want[(r.log_partition, r.minute, "rejected")]
+        assert r.messages == r.accepted + r.rejected
