@@ -3,7 +3,6 @@
 import datetime as dt
 from pathlib import Path
 
-import pytest
 from pyspark.sql import functions as F
 
 from helpers import assert_same_rows, spark_rows
