@@ -145,3 +145,41 @@ def test_stream_kpis_equal_batch_on_closed_windows(spark, data_dir, scratch):
     assert joined.count() == got.count()
     assert joined.where(got.event_count > exact.event_count).count() == 0
     assert got.where(F.col("unique_users") > F.col("event_count")).count() == 0
+
+
+def _forget_last_commit(checkpoint):
+    """Remove the newest batch commit so the next start re-runs that batch.
+
+    This stands for a crash after the batch's output was written but before
+    the batch was recorded as done. The checkpoint is the test's own.
+    """
+    commits = sorted((p for p in os.listdir(os.path.join(checkpoint, "commits")) if p.isdigit()), key=int)
+    os.remove(os.path.join(checkpoint, "commits", commits[-1]))
+    crc = os.path.join(checkpoint, "commits", f".{commits[-1]}.crc")
+    if os.path.exists(crc):
+        os.remove(crc)
+    return int(commits[-1])
+
+
+def test_replayed_batches_are_not_stored_twice(spark, data_dir, scratch):
+    log_dir = os.path.join(scratch, "log")
+    os.makedirs(log_dir)
+    src = tables.wire_events(spark, str(data_dir / "odd")).toPandas()
+    for i in range(3):
+        _segment(log_dir, f"seg-{i:03d}.parquet", list(src.iloc[i::3].itertuples(index=False, name=None)))
+    def log():
+        return file_log_stream(spark, log_dir, max_files_per_trigger=1)
+
+    paths = IngestPaths(f"{scratch}/ingest")
+    ingest_available(log(), paths)
+    root = f"{scratch}/rollup"
+    run_to_end(aggregates.start_hourly_rollup(log(), root, f"{root}/_ck", {"availableNow": True}))
+    assert _forget_last_commit(paths.checkpoint) == 2
+    assert _forget_last_commit(f"{root}/_ck") == 2
+    ingest_available(log(), paths)
+    run_to_end(aggregates.start_hourly_rollup(log(), root, f"{root}/_ck", {"availableNow": True}))
+    accepted = ingest.accepted_events(tables.wire_events(spark, str(data_dir / "odd")))
+    facts = read_facts(spark, paths)
+    assert facts.exceptAll(accepted).count() == 0 and accepted.exceptAll(facts).count() == 0
+    assert_same_rows(spark_rows(aggregates.read_hourly_rollup(spark, root)),
+                     spark_rows(rollups.hourly_rollup(accepted)))
