@@ -17,12 +17,17 @@ REQUIRED_CONF = {
 }
 
 
+# Settings fixed when the session starts: checkpoints written to cut lineage are
+# removed once the DataFrames that use them are garbage-collected.
+STARTUP_CONF = {"spark.cleaner.referenceTracking.cleanCheckpoints": "true"}
+
+
 def build_session(app_name: str = "pulseboard", master: str | None = None, **conf) -> SparkSession:
     """Create or reuse a session with the engine's required settings."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**REQUIRED_CONF, **conf}.items():
+    for key, value in {**STARTUP_CONF, **REQUIRED_CONF, **conf}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     prepare(spark)

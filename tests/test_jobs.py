@@ -111,3 +111,16 @@ def test_kafka_options(spark):
     assert pub["kafka.acks"] == "all" and pub["kafka.retries"] == "3" and pub["topic"] == "user_events"
     src = kafka_source_options("broker:9092", "user_events")
     assert src["subscribe"] == "user_events" and src["startingOffsets"] == "earliest"
+
+
+def test_latest_version_follows_commits_past_a_stale_hint(spark, scratch):
+    wh = Warehouse(spark, scratch)
+    df = spark.createDataFrame([(1,)], "x int")
+    for _ in range(3):
+        wh.append("t", df)
+    hint = Path(scratch, "t", "_commits", "_latest")
+    assert hint.read_text() == "2"
+    hint.write_text("0")
+    # The hint was edited behind the file system's back; drop its stale checksum.
+    Path(scratch, "t", "_commits", "._latest.crc").unlink(missing_ok=True)
+    assert wh.current("t")["version"] == 2 and wh.read("t").count() == 3
