@@ -38,49 +38,44 @@ def _local_sessions_function(gap_seconds: int):
 
     def local_sessions(batches):
         block = TaskContext.get().partitionId()
-        out = {"local_idx": [], "user_id": [], "start": [], "end": [], "events": []}
+        users_out, starts_out, ends_out, counts_out = [], [], [], []
         carry = None  # the open session: [user, start, end, events]
-
-        def close(session):
-            out["local_idx"].append(len(out["user_id"]))
-            for key, value in zip(("user_id", "start", "end", "events"), session):
-                out[key].append(value)
-
         for pdf in batches:
             if pdf.empty:
                 continue
             users = pdf["user_id"].to_numpy(dtype=object)
             ts = pdf["ts"].to_numpy(dtype=np.int64)
-            prev_user = np.empty(len(users), dtype=object)
-            prev_user[1:] = users[:-1]
-            prev_ts = np.empty_like(ts)
-            prev_ts[1:] = ts[:-1]
+            new = np.ones(len(ts), dtype=bool)
+            new[1:] = (users[1:] != users[:-1]) | (ts[1:] - ts[:-1] > gap_seconds)
             if carry is not None:
-                prev_user[0], prev_ts[0] = carry[0], carry[2]
-            new = (users != prev_user) | (ts - prev_ts > gap_seconds)
-            if carry is None:
-                new[0] = True
-            sid = np.cumsum(new)
-            groups = pd.DataFrame({"sid": sid, "user": users, "ts": ts}).groupby("sid", sort=True).agg(
-                user=("user", "first"), start=("ts", "min"), end=("ts", "max"), events=("ts", "size"))
-            rows = list(groups.itertuples(index=True, name=None))
+                new[0] = users[0] != carry[0] or ts[0] - carry[2] > gap_seconds
+            # Rows are sorted by (user, time): a session is a run of rows between starts.
+            first = np.flatnonzero(new)
+            last = np.append(first[1:], len(ts)) - 1
             if carry is not None and not new[0]:
-                _, _, _, end, events = rows.pop(0)
-                carry = [carry[0], carry[1], max(carry[2], int(end)), carry[3] + int(events)]
-            for _, user, start, end, events in rows:
+                upto = first[0] - 1 if len(first) else len(ts) - 1
+                carry[2] = int(ts[upto])
+                carry[3] += int(upto + 1)
+            for i, (a, b) in enumerate(zip(first, last)):
                 if carry is not None:
-                    close(carry)
-                carry = [user, int(start), int(end), int(events)]
+                    users_out.append(carry[0])
+                    starts_out.append(carry[1])
+                    ends_out.append(carry[2])
+                    counts_out.append(carry[3])
+                carry = [users[a], int(ts[a]), int(ts[b]), int(b - a + 1)]
         if carry is not None:
-            close(carry)
-        n = len(out["user_id"])
+            users_out.append(carry[0])
+            starts_out.append(carry[1])
+            ends_out.append(carry[2])
+            counts_out.append(carry[3])
+        n = len(users_out)
         if n:
             yield pd.DataFrame({"block": np.full(n, block, dtype=np.int32),
-                                "local_idx": np.asarray(out["local_idx"], dtype=np.int64),
-                                "user_id": pd.Series(out["user_id"], dtype=object),
-                                "start": np.asarray(out["start"], dtype=np.int64),
-                                "end": np.asarray(out["end"], dtype=np.int64),
-                                "events": np.asarray(out["events"], dtype=np.int64)})
+                                "local_idx": np.arange(n, dtype=np.int64),
+                                "user_id": pd.Series(users_out, dtype=object),
+                                "start": np.asarray(starts_out, dtype=np.int64),
+                                "end": np.asarray(ends_out, dtype=np.int64),
+                                "events": np.asarray(counts_out, dtype=np.int64)})
 
     return local_sessions
 
