@@ -127,3 +127,15 @@ def user_sessions(events: DataFrame, gap_minutes: int = 30, blocks: int | None =
         F.col("events").cast("bigint").alias("events"),
         (F.col("end") - F.col("start")).alias("duration_seconds"),
     )
+
+
+def user_session_summary(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Per user and day a session started: sessions, mean length, events per session."""
+    sessions = user_sessions(events, gap_minutes)
+    return sessions.groupBy("user_id", F.to_date("session_start").alias("session_date")).agg(
+        F.count("*").alias("sessions"),
+        F.avg("duration_seconds").alias("avg_session_seconds"),
+        F.max("duration_seconds").alias("longest_session_seconds"),
+        F.sum("events").cast("bigint").alias("events"),
+        (F.sum("events") / F.count("*")).alias("events_per_session"),
+    )

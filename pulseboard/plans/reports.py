@@ -156,6 +156,10 @@ def user_sessions(spark, tables_dir):
     return sessions.user_sessions(_events(spark, tables_dir))
 
 
+def user_session_summary(spark, tables_dir):
+    return sessions.user_session_summary(_events(spark, tables_dir))
+
+
 # -- quality ------------------------------------------------------------------
 def duplicate_events(spark, tables_dir):
     return quality.duplicate_events(_events(spark, tables_dir))

@@ -52,3 +52,23 @@ def test_one_hot_user_spanning_partitions(spark):
     events = spark.createDataFrame(rows, USER_EVENTS)
     got = sorted((r.session_index, r.events, r.duration_seconds) for r in user_sessions(events, blocks=4).collect())
     assert got == [(1, 3, 120), (2, 2, 100), (3, 3, 2), (4, 2, 500)]
+
+
+def test_session_summary_adds_up(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    from pulseboard.operators.sessions import user_session_summary
+
+    events = tables.user_events(spark, str(data_dir / "odd"))
+    rows = [(r.user_id, r.timestamp.replace(tzinfo=dt.timezone.utc)) for r in events.collect()]
+    sessions = brute_sessions(rows)
+    per_day = defaultdict(lambda: [0, 0, 0])
+    for user, _, start, end, n in sessions:
+        key = (user, dt.datetime.fromtimestamp(start, dt.timezone.utc).date())
+        per_day[key][0] += 1
+        per_day[key][1] += n
+        per_day[key][2] = max(per_day[key][2], end - start)
+    got = {(r.user_id, r.session_date): [r.sessions, r.events, r.longest_session_seconds]
+           for r in user_session_summary(events).collect()}
+    assert got == {k: v for k, v in per_day.items()}
+    assert user_session_summary(events).agg(F.sum("events")).first()[0] == events.count()
