@@ -9,7 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from pulseboard.operators import rollups
+from pulseboard.operators.ingest import accepted_events
 from pulseboard.plans.maintenance import wire_log_stream
+from pulseboard.sources import tables
 from pulseboard.session import fresh_dir, prepare
 from pulseboard.streaming import aggregates
 from pulseboard.streaming.common import run_to_end
@@ -38,6 +41,36 @@ def stream_minute_kpis(spark, tables_dir, out_dir=None):
     return aggregates.read_kpis(spark, f"{root}/engagement_kpis")
 
 
+def reconcile_kpis(streamed, exact):
+    """Per window and key: exact events, events the watermarked stream emitted, and the difference.
+
+    ``status`` is 'complete' when the stream counted every event, 'partial'
+    when late events were dropped, and 'not_emitted' when the stream never
+    emitted the window (still open at the end, or every event was late).
+    """
+    keys = ["window_start", "action", "region"]
+    s = streamed.select(*keys, F.col("event_count").alias("streamed_events"))
+    e = exact.select(*keys, F.col("event_count").alias("exact_events"))
+    joined = e.join(s, keys, "left")
+    streamed_events = F.coalesce(F.col("streamed_events"), F.lit(0)).cast("bigint")
+    status = (
+        F.when(F.col("streamed_events").isNull(), F.lit("not_emitted"))
+        .when(F.col("streamed_events") < F.col("exact_events"), F.lit("partial"))
+        .otherwise(F.lit("complete"))
+    )
+    return joined.select(
+        *keys, "exact_events", streamed_events.alias("streamed_events"),
+        (F.col("exact_events") - streamed_events).alias("dropped_events"), status.alias("status"),
+    )
+
+
+def stream_kpis_reconciliation(spark, tables_dir, out_dir=None):
+    """Compare the streamed one-minute KPIs with exact KPIs of the same log."""
+    streamed = stream_minute_kpis(spark, tables_dir, out_dir)
+    exact = rollups.minute_kpis(accepted_events(tables.wire_events(spark, tables_dir)))
+    return reconcile_kpis(streamed, exact)
+
+
 def stream_hourly_rollup(spark, tables_dir, out_dir=None):
     """Hourly rollup maintained per micro-batch as sketch partials, merged on read."""
     prepare(spark)

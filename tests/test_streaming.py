@@ -183,3 +183,18 @@ def test_replayed_batches_are_not_stored_twice(spark, data_dir, scratch):
     assert facts.exceptAll(accepted).count() == 0 and accepted.exceptAll(facts).count() == 0
     assert_same_rows(spark_rows(aggregates.read_hourly_rollup(spark, root)),
                      spark_rows(rollups.hourly_rollup(accepted)))
+
+
+def test_kpi_reconciliation_accounts_for_every_event(spark, scratch):
+    log_dir = os.path.join(scratch, "log")
+    os.makedirs(log_dir)
+    _write_sequence(log_dir)
+    q = aggregates.start_minute_kpis(file_log_stream(spark, log_dir, max_files_per_trigger=1), f"{scratch}/kpis",
+                                     f"{scratch}/ck", {"availableNow": True})
+    run_to_end(q)
+    streamed = aggregates.read_kpis(spark, f"{scratch}/kpis")
+    exact = rollups.minute_kpis(ingest.accepted_events(spark.read.parquet(log_dir)))
+    got = sorted((r.window_start.minute, r.exact_events, r.streamed_events, r.dropped_events, r.status)
+                 for r in streams.reconcile_kpis(streamed, exact).collect())
+    # Window 10:00 lost the one late event; 10:03 was still open when the log ended.
+    assert got == [(0, 5, 4, 1, "partial"), (1, 3, 3, 0, "complete"), (3, 1, 0, 1, "not_emitted")]
