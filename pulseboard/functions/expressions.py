@@ -37,11 +37,6 @@ def ratio(part: Column, whole: Column, places: int = 2) -> Column:
     return F.when(whole != F.lit(0), round_half_even(part.cast("double") / whole.cast("double"), places))
 
 
-def count_where(pred: Column) -> Column:
-    """Rows where ``pred`` holds; 0 when none do."""
-    return F.count_if(pred)
-
-
 def action_is(name: str) -> Column:
     """Exact, case-sensitive action test."""
     return F.col("action") == F.lit(name)
