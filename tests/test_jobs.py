@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from helpers import assert_same_rows, spark_rows
 from pulseboard.operators import ingest, rollups
 from pulseboard.plans import maintenance
-from pulseboard.schemas import USER_EVENT_COLUMNS
+from pulseboard.schemas import USER_EVENT_COLUMNS, WIRE_EVENTS
 from pulseboard.sources import tables
 from pulseboard.sources.warehouse import Warehouse
 
@@ -124,3 +124,17 @@ def test_latest_version_follows_commits_past_a_stale_hint(spark, scratch):
     # The hint was edited behind the file system's back; drop its stale checksum.
     Path(scratch, "t", "_commits", "._latest.crc").unlink(missing_ok=True)
     assert wh.current("t")["version"] == 2 and wh.read("t").count() == 3
+
+
+def test_kafka_records_map_to_log_columns(spark):
+    from pulseboard.sources.log import from_kafka_columns
+
+    # Made-up records in the shape Spark's Kafka source produces.
+    schema = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int"
+    when = dt.datetime(2024, 3, 7, 12, 0, 0)
+    raw = spark.createDataFrame([(b"usr_1", b'{"a": 1}', "user_events", 3, 42, when, 0),
+                                 (None, None, "user_events", 0, 7, when, 0)], schema)
+    rows = from_kafka_columns(raw).orderBy("log_offset").collect()
+    assert [tuple(r) for r in rows] == [(0, 7, when, None, None), (3, 42, when, "usr_1", '{"a": 1}')]
+    mapped = from_kafka_columns(raw).schema
+    assert [(f.name, f.dataType) for f in mapped] == [(f.name, f.dataType) for f in WIRE_EVENTS]
