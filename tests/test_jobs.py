@@ -3,6 +3,8 @@
 import datetime as dt
 from pathlib import Path
 
+import pandas as pd
+
 from pyspark.sql import functions as F
 
 from helpers import assert_same_rows, spark_rows
@@ -45,7 +47,7 @@ def test_compact_layout_keeps_rows_and_orders_each_day(spark, data_dir, scratch)
     base = Path(scratch, "user_events", state["parts"][0]["dir"])
     for day_dir in base.glob("event_date=*"):
         files = sorted(day_dir.glob("*.parquet"))
-        pdf = __import__("pandas").concat([__import__("pandas").read_parquet(f) for f in files])
+        pdf = pd.concat([pd.read_parquet(f) for f in files])
         keys = list(zip(pdf.user_id, pdf.timestamp))
         assert keys == sorted(keys), day_dir.name
         day = dt.date.fromisoformat(day_dir.name.split("=")[1])
