@@ -4,7 +4,6 @@ import datetime as dt
 from pathlib import Path
 
 import pandas as pd
-
 from pyspark.sql import functions as F
 
 from helpers import assert_same_rows, spark_rows
