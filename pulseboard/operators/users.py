@@ -120,3 +120,34 @@ SELECT p.event_date, count(*) AS active_users,
        count(*) - count(*) FILTER (WHERE p.event_date = f.first_day) AS returning_users
 FROM pairs p JOIN firsts f USING (user_id) GROUP BY p.event_date
 """
+
+
+def retention_cohorts(events: DataFrame) -> DataFrame:
+    """Daily cohorts: users by first active day, and how many are active N days later.
+
+    Rows shrink to distinct (user, day) pairs first; each user's first day is a
+    window over that user's few pairs, so a busy user is never a large group.
+    """
+    pairs = events.select("user_id", "event_date").distinct()
+    first_day = F.min("event_date").over(Window.partitionBy("user_id"))
+    marked = pairs.select(first_day.alias("cohort_date"), F.datediff("event_date", first_day).alias("day_offset"))
+    active = marked.groupBy("cohort_date", "day_offset").agg(F.count("*").alias("active_users"))
+    size = F.max(F.when(F.col("day_offset") == 0, F.col("active_users"))).over(Window.partitionBy("cohort_date"))
+    return active.select(
+        "cohort_date", "day_offset", "active_users", size.alias("cohort_size"),
+        percent(F.col("active_users"), size).alias("retention_pct"),
+    )
+
+
+RETENTION_COHORTS_SQL = """
+WITH pairs AS (SELECT DISTINCT user_id, event_date FROM user_events),
+     firsts AS (SELECT user_id, min(event_date) AS cohort_date FROM pairs GROUP BY user_id),
+     active AS (SELECT f.cohort_date, datediff('day', f.cohort_date, p.event_date) AS day_offset, count(*) AS active_users
+                FROM pairs p JOIN firsts f USING (user_id) GROUP BY 1, 2)
+SELECT cohort_date, day_offset::INTEGER AS day_offset, active_users,
+       max(active_users) FILTER (WHERE day_offset = 0) OVER (PARTITION BY cohort_date) AS cohort_size,
+       round_even(active_users::DOUBLE * 100.0
+                  / (max(active_users) FILTER (WHERE day_offset = 0) OVER (PARTITION BY cohort_date))::DOUBLE * 100.0, 0)
+         / 100.0 AS retention_pct
+FROM active
+"""

@@ -152,6 +152,10 @@ def daily_new_users(spark, tables_dir):
     return users.daily_new_users(_events(spark, tables_dir))
 
 
+def retention_cohorts(spark, tables_dir):
+    return users.retention_cohorts(_events(spark, tables_dir))
+
+
 def user_sessions(spark, tables_dir):
     return sessions.user_sessions(_events(spark, tables_dir))
 
