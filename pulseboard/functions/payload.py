@@ -67,7 +67,8 @@ def event_time(wrapped: Column) -> Column:
     """
     text = field(wrapped, "timestamp", "string")
     shaped = text.rlike(ISO_DATE_TIME)
-    whole = F.concat(F.regexp_extract(text, ISO_DATE_TIME, 1), F.regexp_extract(text, ISO_DATE_TIME, 3))
+    # In text of that shape the only '.' starts the fraction.
+    whole = F.regexp_replace(text, r"\.\d+", "")
     return F.when(shaped, whole.try_cast("timestamp"))
 
 
