@@ -80,3 +80,11 @@ def test_each_message_is_parsed_once(spark, data_dir, select):
     text = plan(df, "extended").split("== Physical Plan ==")[1]
     assert text.count("parseJson") == 1
     assert "hashpartitioning" not in text and not any(n in text for n in PYTHON_NODES)
+
+
+@pytest.mark.parametrize("fn", [reports.late_arrivals, reports.user_sessions])
+def test_ordered_scans_broadcast_only_the_per_partition_table(spark, data_dir, fn):
+    text = plan(fn(spark, str(data_dir / "sf0.01")))
+    assert "BroadcastHashJoin" in text
+    if fn is reports.late_arrivals:
+        assert "SortMergeJoin" not in text
