@@ -92,6 +92,14 @@ def compact_events_layout(spark, tables_dir, out_dir=None):
     return wh.read(FACTS)
 
 
+# The compacted table holds exactly the input rows; only their layout changes.
+COMPACTED_EVENTS_SQL = """
+SELECT event_id, user_id, content_id, action, platform, region, session_id, "timestamp", duration_seconds,
+       event_date
+FROM user_events
+"""
+
+
 def deduplicate_events(spark, tables_dir, out_dir=None):
     """Write a clean fact table with one row per distinct full row and its copy count."""
     prepare(spark)
