@@ -167,3 +167,16 @@ def covered(starts: np.ndarray, length: int, n: int) -> np.ndarray:
     np.add.at(edge, starts, 1)
     np.add.at(edge, np.minimum(starts + length, n), -1)
     return np.cumsum(edge[:-1]) > 0
+
+
+def byte_grams(texts: Texts, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Every run of ``n`` (up to 8) bytes inside one document as a number, and its document."""
+    data, size = texts.data, len(texts.data) - n + 1
+    if size <= 0:
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    codes = np.zeros(size, np.uint64)
+    for i in range(n):
+        codes |= data[i : i + size].astype(np.uint64) << np.uint64(8 * i)
+    doc = np.repeat(np.arange(len(texts)), np.diff(texts.offsets))
+    inside = doc[:size] == doc[n - 1 :]
+    return codes[inside], doc[:size][inside]
