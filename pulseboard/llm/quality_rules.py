@@ -40,11 +40,11 @@ _STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_wo
 
 # Ratios the rules may test; each is null for a document without words.
 FEATURES = {
-    "symbols_per_word": F.col("n_symbols") / F.col("n_words"),
-    "chars_per_word": F.col("word_chars") / F.col("n_words"),
-    "repeat_share": F.col("n_repeat_words") / F.col("n_words"),
-    "capital_share": F.col("n_capitals") / F.col("word_chars"),
-    "shouts_per_word": F.col("n_shouts") / F.col("n_words"),
+    "symbols_per_word": "try_divide(n_symbols, n_words)",
+    "chars_per_word": "try_divide(word_chars, n_words)",
+    "repeat_share": "try_divide(n_repeat_words, n_words)",
+    "capital_share": "try_divide(n_capitals, word_chars)",
+    "shouts_per_word": "try_divide(n_shouts, n_words)",
 }
 
 
@@ -110,7 +110,7 @@ class Condition:
     threshold: float
 
     def column(self) -> Column:
-        value = FEATURES[self.feature]
+        value = F.expr(FEATURES[self.feature])
         return F.coalesce(value > self.threshold if self.above else value <= self.threshold, F.lit(False))
 
 
@@ -157,7 +157,7 @@ def learn_rules(
     known = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.min("quality").alias("quality"))
     rows = statistics.where(~F.col("base_failed")).join(known, "doc_id").select(
         "quality", (F.crc32(F.col("doc_id").cast("string")) % 3 == 0).alias("held_back"),
-        *(v.alias(k) for k, v in FEATURES.items()),
+        *(F.expr(v).alias(k) for k, v in FEATURES.items()),
     )
     # Thresholds lie midway between neighbouring quantiles of both classes, their extremes included:
     # a rare fault gets bins of its own, and a rule keeps its distance from good documents.

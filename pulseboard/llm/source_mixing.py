@@ -59,7 +59,7 @@ def source_rates(docs: DataFrame, weights: Mapping[str, float] | None = None) ->
         target = F.coalesce(named[F.col("source")] if weights else named, F.lit(0.0)).cast("double")
     sizes = stored(sizes.withColumn("target", target), "source-sizes")
     total = sizes.agg(F.sum("size").alias("all_size"), F.sum(F.when(F.col("size") > 0, F.col("target"))).alias("all_target"))
-    rate = F.col("target") / F.col("all_target") * F.col("all_size") / F.col("size")
+    rate = F.try_divide(F.col("target") * F.col("all_size"), F.col("all_target") * F.col("size"))
     return sizes.join(F.broadcast(total)).select("source", F.when(F.col("size") > 0, F.coalesce(rate, F.lit(0.0))).otherwise(1.0).alias("rate"))
 
 

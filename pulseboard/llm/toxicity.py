@@ -98,7 +98,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, max_docs: int = 40_000) -
     ratio = F.ln((F.col("bad") + 1) / (n_bad + 2)) - F.ln((F.col("n") - F.col("bad") + 1) / (n_good + 2))
     # Chi-square of the toxic count against the one expected: chance n-grams of rare words stay out.
     expected = F.col("n") * (n_bad / max(size, 1))
-    surprise = F.pow(F.col("bad") - expected, F.lit(2)) / (expected * (1 - n_bad / max(size, 1)))
+    surprise = F.try_divide(F.pow(F.col("bad") - expected, F.lit(2)), expected * (1 - n_bad / max(size, 1)))
     top = (
         counts.withColumn("ratio", ratio).withColumn("surprise", surprise).where(F.col("surprise") >= LEAST_SURPRISE)
         .orderBy(F.desc("surprise"), "gram").limit(FEATURES).toPandas().sort_values("gram")
