@@ -1,14 +1,17 @@
 """Expressions that read one JSON event message.
 
 A message is parsed once, into a variant, after wrapping it as the first element
-of a two-element array: ``[`` + payload + ``,0]``. The wrapper parses to exactly
-two elements only when the payload is exactly one JSON value with nothing but
-white space around it; a bare parse would accept trailing junk such as
-``{...} x`` or ``{...}}``. Fields are then read from the first element.
+of a two-element array whose second element is a random text. The wrapper parses to
+exactly these two elements only when the payload is exactly one JSON value with nothing
+but white space around it: a bare parse would accept trailing junk such as ``{...} x``,
+and a payload that closes the array itself cannot know the text. Fields are then read from
+the first element. Of repeated keys in an object the last counts.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,7 +25,9 @@ BAD_FIELD_TYPE = "bad_field_type"
 REJECT_REASONS = (MALFORMED_JSON, NOT_AN_OBJECT, BAD_TIMESTAMP, BAD_FIELD_TYPE)
 
 # ISO-8601 date-time: date, 'T', time, optional fraction, optional Z or +-hh:mm.
-ISO_DATE_TIME = r"^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2})(\.\d+)?(Z|[+-]\d{2}:\d{2})?$"
+ISO_DATE_TIME = r"^(?!0000)(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2})(\.\d+)?(Z|[+-]\d{2}:\d{2})?\z"
+
+_SEAL = uuid.uuid4().hex
 
 INT32_MIN = -(2**31)
 INT32_MAX = 2**31 - 1
@@ -30,14 +35,14 @@ INT32_MAX = 2**31 - 1
 
 def wrapped_json(payload: Column) -> Column:
     """The payload parsed inside a two-element array; null when invalid JSON."""
-    return F.try_parse_json(F.concat(F.lit("["), payload, F.lit("\n,0]")))
+    return F.try_parse_json(F.concat(F.lit("["), payload, F.lit(f'\n,"{_SEAL}"]')))
 
 
 def is_single_value(wrapped: Column) -> Column:
-    """True when the wrapper holds exactly the payload value and the sentinel."""
+    """True when the wrapper holds exactly the payload value and the seal."""
     return (
         wrapped.isNotNull()
-        & F.try_variant_get(wrapped, "$[1]", "variant").isNotNull()
+        & F.coalesce(F.try_variant_get(wrapped, "$[1]", "string") == _SEAL, F.lit(False))
         & F.try_variant_get(wrapped, "$[2]", "variant").isNull()
     )
 

@@ -78,7 +78,7 @@ def log_repeated_payloads(log: DataFrame) -> DataFrame:
         .groupBy("payload")
         .agg(
             F.count("*").alias("copies"),
-            F.count_distinct("log_partition").alias("partitions"),
+            F.size(F.collect_set("log_partition")).cast("bigint").alias("partitions"),
             F.min("broker_ts").alias("first_broker_ts"),
             F.max("broker_ts").alias("last_broker_ts"),
         )

@@ -18,7 +18,7 @@ from pulseboard.operators.quality import deduplicate_events as distinct_rows
 from pulseboard.schemas import WIRE_EVENTS
 from pulseboard.session import checkpoint_root, fresh_dir, prepare
 from pulseboard.sources import tables
-from pulseboard.sources.log import file_log_stream, publish_to_folder, spread_stream
+from pulseboard.sources.log import file_log_stream, publish_to_folder, publish_to_kafka, read_published
 from pulseboard.sources.warehouse import Warehouse
 from pulseboard.streaming.ingest import IngestPaths, ingest_available, read_facts, read_quarantine
 
@@ -33,9 +33,10 @@ def _warehouse(spark: SparkSession, out_dir: str | None, name: str) -> Warehouse
 
 
 def wire_log_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stored message log read as a stream."""
-    splits = spark.read.schema(WIRE_EVENTS).parquet(tables.table_path(tables_dir, "wire_events")).rdd.getNumPartitions()
-    return spread_stream(file_log_stream(spark, tables_dir, "wire_events.parquet"), splits)
+    """The stored message log, a file or a folder of files, read as a stream."""
+    # A stream's path must be a folder or a pattern; the brackets make one of a plain table path.
+    path = tables.table_path(tables_dir, "wire_events")
+    return file_log_stream(spark, f"{path[:-1]}[{path[-1]}]")
 
 
 # -- ingest -------------------------------------------------------------------
@@ -193,25 +194,25 @@ def replay_windows(wh: Warehouse, log: DataFrame) -> DataFrame:
 
 
 def replay_minute_kpis(spark, tables_dir, out_dir=None):
-    """Replay the log into the KPI table built from the stored facts; return the replayed windows' rows."""
+    """Replay the log into the stored KPI table, created if absent; return the replayed windows' rows."""
     prepare(spark)
-    wh = _warehouse(spark, out_dir, "replay")
-    if not wh.exists(KPIS):
-        initial = _with_window_date(rollups.minute_kpis(tables.user_events(spark, tables_dir)))
-        wh.overwrite(KPIS, _clustered_kpis(initial), ["window_date"])
-    replayed = replay_windows(wh, tables.wire_events(spark, tables_dir))
-    windows = replayed.select("window_start").distinct()
-    return wh.read(KPIS).join(windows, "window_start", "left_semi").drop("window_date")
+    return replay_windows(_warehouse(spark, out_dir, "replay"), tables.wire_events(spark, tables_dir))
 
 
 # -- publishing ---------------------------------------------------------------
-def publish_events(spark, tables_dir, out_dir=None):
-    """Encode stored events as keyed JSON messages and publish them to a log folder."""
+def publish_events(spark, tables_dir, out_dir=None, bootstrap_servers=None, topic="user_events"):
+    """Encode stored events as keyed JSON messages and publish them; return the messages.
+
+    With ``bootstrap_servers`` they go to the Kafka topic, else to a log folder that ingest reads.
+    """
     prepare(spark)
+    messages = encode_events(tables.user_events(spark, tables_dir))
+    if bootstrap_servers:
+        publish_to_kafka(messages, bootstrap_servers, topic)
+        return messages
     folder = f"{out_dir or fresh_dir(spark, 'publish')}/topic"
-    publish_to_folder(encode_events(tables.user_events(spark, tables_dir)), folder)
-    return spark.read.parquet(folder)
-
+    publish_to_folder(messages, folder)
+    return read_published(spark, folder)
 
 # -- dashboard refresh and SQL --------------------------------------------------
 DASHBOARD_REPORTS = (

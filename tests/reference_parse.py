@@ -6,17 +6,10 @@ import datetime as dt
 import json
 import re
 
-ISO = re.compile(r"^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2})(\.\d+)?(Z|[+-]\d{2}:\d{2})?$")
+ISO = re.compile(r"^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2})(\.\d+)?(Z|[+-]\d{2}:\d{2})?\Z")
 STRINGS = ("event_id", "user_id", "content_id", "action", "platform", "region", "session_id")
 
 
-def _strict_object_pairs(pairs):
-    keys = [k for k, _ in pairs]
-    if len(keys) != len(set(keys)):
-        raise ValueError("duplicate key")
-    return dict(pairs)
-
-
 def _no_constants(name):
     raise ValueError(name)
 
@@ -29,7 +22,7 @@ def parse(payload):
     if not text:
         return "malformed_json", None
     try:
-        decoder = json.JSONDecoder(object_pairs_hook=_strict_object_pairs, parse_constant=_no_constants)
+        decoder = json.JSONDecoder(parse_constant=_no_constants)
         value, end = decoder.raw_decode(text)
         if end != len(text):
             return "malformed_json", None

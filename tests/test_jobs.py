@@ -2,8 +2,10 @@
 
 import datetime as dt
 from pathlib import Path
+from unittest import mock
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from helpers import assert_same_rows, spark_rows
@@ -80,6 +82,7 @@ def test_backfill_replaces_only_the_range_and_is_idempotent(spark, data_dir, scr
 
 def test_replay_replaces_replayed_windows_only(spark, data_dir, scratch):
     src = str(data_dir / "odd")
+    maintenance.minute_kpis(spark, src, out_dir=scratch)
     replayed = maintenance.replay_minute_kpis(spark, src, out_dir=scratch)
     log = tables.wire_events(spark, src)
     assert_same_rows(spark_rows(replayed), spark_rows(rollups.minute_kpis(ingest.accepted_events(log))))
@@ -103,6 +106,20 @@ def test_publish_job_writes_the_topic_folder(spark, data_dir, scratch):
     out = maintenance.publish_events(spark, src, out_dir=scratch)
     assert out.count() == tables.user_events(spark, src).count()
     assert set(out.columns) == {"key", "value"}
+    log = spark.read.schema(WIRE_EVENTS).parquet(f"{scratch}/topic")
+    stored = tables.user_events(spark, src)
+    back = ingest.accepted_events(log).select(stored.columns)
+    assert back.exceptAll(stored).count() == 0 and stored.exceptAll(back).count() == 0
+
+
+def test_interrupted_commit_leaves_the_table_usable(spark, scratch):
+    wh = Warehouse(spark, scratch)
+    wh.append("t", spark.range(2))
+    with mock.patch.object(Warehouse, "_rename_to_new", side_effect=OSError), pytest.raises(OSError):
+        wh.append("t", spark.range(3))
+    assert wh.read("t").count() == 2
+    wh.append("t", spark.range(3))
+    assert wh.read("t").count() == 5
 
 
 def test_kafka_options(spark):

@@ -44,7 +44,7 @@ def payloads(draw):
     if damage == "truncate":
         text = text[: draw(st.integers(0, max(0, len(text) - 1)))]
     elif damage == "suffix":
-        text = text + draw(st.sampled_from([" x", "}", "]", ",{}", "  \n", "\t"]))
+        text = text + draw(st.sampled_from([" x", "}", "]", ",0]", ",0] x", ",{}", "  \n", "\t"]))
     elif damage == "prefix":
         text = draw(st.sampled_from(["{bad", " ", "[", "\n"])) + text
     elif damage == "wrap":

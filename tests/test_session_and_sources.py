@@ -1,12 +1,13 @@
-"""Session settings, the shared work folder and the spreading of coarse scans."""
+"""Session settings, the shared work folder and the stored log."""
 
-import contextlib
-import io
+from unittest import mock
 
-from pulseboard.schemas import WIRE_EVENTS
+import pytest
+
+from pulseboard.operators.ingest import accepted_events
+from pulseboard.plans import maintenance, streams
 from pulseboard.session import REQUIRED_CONF, checkpoint_root, fresh_dir, prepare
 from pulseboard.sources import tables
-from pulseboard.sources.log import file_log_stream, spread_stream
 
 
 def test_prepare_sets_utc_and_micros(spark):
@@ -21,26 +22,23 @@ def test_work_folders_live_under_the_checkpoint_root(spark):
     assert a.startswith(root) and b.startswith(root) and a != b
 
 
-def test_coarse_log_scans_are_spread_and_others_are_not(spark, data_dir):
-    cores = spark.sparkContext.defaultParallelism
-    log = tables.wire_events(spark, str(data_dir / "sf0.01"))
-    assert log.rdd.getNumPartitions() >= cores
-    wide = spark.range(0, 10, 1, cores * 2).toDF("x")
-    assert tables.spread(wide).rdd.getNumPartitions() == cores * 2
-
+def test_cluster_session_needs_a_shared_folder():
+    class Conf:
+        def get(self, key, default=None):
+            return default
 
-def test_stream_spreading_follows_static_split_count(spark, data_dir):
-    stream = file_log_stream(spark, str(data_dir / "sf0.01"), "wire_events.parquet")
-    assert stream.isStreaming and stream.schema == WIRE_EVENTS
-    cores = spark.sparkContext.defaultParallelism
-    spread = spread_stream(stream, 1)
-    kept = spread_stream(stream, cores)
-    assert "Repartition" in _logical_plan(spread)
-    assert "Repartition" not in _logical_plan(kept)
+    spark = mock.Mock(conf=Conf())
+    spark.sparkContext.master = "spark://host:7077"
+    spark.sparkContext._jsc.sc().getCheckpointDir().isDefined.return_value = False
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        checkpoint_root(spark)
 
 
-def _logical_plan(df) -> str:
-    buf = io.StringIO()
-    with contextlib.redirect_stdout(buf):
-        df.explain(extended=True)
-    return buf.getvalue().split("== Physical Plan ==")[0]
+def test_log_stored_as_a_folder_streams_like_a_single_file(spark, data_dir, scratch):
+    source = tables.wire_events(spark, str(data_dir / "sf0.001"))
+    source.repartition(3).write.parquet(f"{scratch}/wire_events.parquet")
+    for folder in (str(data_dir / "sf0.001"), scratch):
+        stored = maintenance.ingest_events(spark, folder).count()
+        assert stored == accepted_events(source).count() > 0
+    expected = {r.action: r["count"] for r in accepted_events(source).groupBy("action").count().collect()}
+    assert dict(map(tuple, streams.stream_action_totals(spark, scratch).collect())) == expected
