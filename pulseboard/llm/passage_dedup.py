@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulseboard.llm.links import packed_by_part, unpacked
-from pulseboard.llm.tables import corpus_table, stored
+from pulseboard.llm.tables import corpus_table
 from pulseboard.llm.text_arrays import in_one_doc, slices, windows, words_of
 
 PASSAGE_WORDS = 35
@@ -161,7 +161,8 @@ def remove_recurring_passages(docs: DataFrame, length: int = PASSAGE_WORDS) -> D
         })
 
     offers = rows.groupBy("shard").applyInArrow(offer, "part long, keys binary, value0 binary, shard long")
-    replies = stored(offers.groupBy("part").applyInArrow(confirm, "shard long, part long, again binary"), "passage-replies")
+    # Both passes over the text belong to one query, so that Spark deals the documents out only once.
+    replies = offers.groupBy("part").applyInArrow(confirm, "shard long, part long, again binary")
     return rows.groupBy("shard").cogroup(replies.groupBy("shard")).applyInArrow(
         cut, "doc_id long, n_words long, n_removed long, kept string"
     )
