@@ -339,3 +339,30 @@ def content_trending_score(events: DataFrame, k: int = 10, baseline_hours: int =
     )
     rank = F.row_number().over(Window.partitionBy("hour").orderBy(F.col("score").desc(), F.col("content_id")))
     return scored.withColumn("rank_in_hour", rank.cast("int")).where(F.col("rank_in_hour") <= k)
+
+
+CUBE_KEYS = ("event_date", "action", "platform", "region")
+
+
+def engagement_cube(events: DataFrame) -> DataFrame:
+    """Events, users and content for every subset of day, action, platform and region.
+
+    A null key stands for all its values. Events are first reduced to one row per full
+    key and user, and per full key and content id: only these are repeated for the 16
+    groupings, never the events themselves.
+    """
+    users = events.groupBy(*CUBE_KEYS, "user_id").agg(F.count("*").alias("n")).cube(*CUBE_KEYS).agg(
+        F.sum("n").alias("events"), F.count_distinct("user_id").alias("unique_users"), F.lit(0).alias("unique_content")
+    )
+    content = events.select(*CUBE_KEYS, "content_id").distinct().cube(*CUBE_KEYS).agg(
+        F.lit(0).alias("events"), F.lit(0).alias("unique_users"), F.count_distinct("content_id").alias("unique_content")
+    )
+    measures = ("events", "unique_users", "unique_content")
+    return users.unionByName(content).groupBy(*CUBE_KEYS).agg(*[F.sum(m).alias(m) for m in measures])
+
+
+ENGAGEMENT_CUBE_SQL = """
+SELECT event_date, action, platform, region, count(*) AS events, count(DISTINCT user_id) AS unique_users,
+       count(DISTINCT content_id) AS unique_content
+FROM user_events GROUP BY CUBE (event_date, action, platform, region)
+"""

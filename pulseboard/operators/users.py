@@ -151,3 +151,45 @@ SELECT cohort_date, day_offset::INTEGER AS day_offset, active_users,
          / 100.0 AS retention_pct
 FROM active
 """
+
+
+def rolling_active_users(events: DataFrame) -> DataFrame:
+    """Per day, the users active on it, within 7 days and within 30 days up to it.
+
+    An active day counts its user from that day until the span ends or the user's next
+    active day takes over. Adding these starts and ends up by day gives exact counts
+    without repeating a user for each day of a span; only day totals are summed in order.
+    """
+    by_user = Window.partitionBy("user_id").orderBy("event_date")
+    days = events.select("user_id", "event_date").distinct().withColumn("next", F.lead("event_date").over(by_user))
+
+    def change(day, daily, weekly, monthly):
+        values = {"day": day, "daily": F.lit(daily), "weekly": F.lit(weekly), "monthly": F.lit(monthly)}
+        return F.struct(*[v.alias(k) for k, v in values.items()])
+
+    changes = days.select(F.inline(F.array(
+        change(F.col("event_date"), 1, 1, 1),
+        change(F.least(F.date_add("event_date", 7), "next"), 0, -1, 0),
+        change(F.least(F.date_add("event_date", 30), "next"), 0, 0, -1),
+    )))
+    totals = changes.groupBy("day").agg(*[F.sum(c).alias(c) for c in ("daily", "weekly", "monthly")])
+    so_far = Window.orderBy("day")
+    return (
+        totals.withColumns({c: F.sum(c).over(so_far) for c in ("weekly", "monthly")}).where(F.col("daily") > 0)
+        .select(
+            F.col("day").alias("event_date"), F.col("daily").alias("daily_users"), F.col("weekly").alias("weekly_users"),
+            F.col("monthly").alias("monthly_users"), percent(F.col("daily"), F.col("monthly")).alias("stickiness_pct"),
+        )
+    )
+
+
+ROLLING_ACTIVE_USERS_SQL = """
+WITH days AS (SELECT DISTINCT event_date FROM user_events),
+     active AS (SELECT DISTINCT event_date, user_id FROM user_events),
+     spans AS (SELECT d.event_date, count(DISTINCT user_id) FILTER (WHERE a.event_date = d.event_date) AS daily_users,
+                      count(DISTINCT user_id) FILTER (WHERE a.event_date >= d.event_date - 6) AS weekly_users,
+                      count(DISTINCT user_id) AS monthly_users
+               FROM days d JOIN active a ON a.event_date BETWEEN d.event_date - 29 AND d.event_date
+               GROUP BY d.event_date)
+SELECT *, round_even(daily_users::DOUBLE * 100.0 / monthly_users::DOUBLE * 100.0, 0) / 100.0 AS stickiness_pct FROM spans
+"""

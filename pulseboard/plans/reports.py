@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pulseboard.operators import dashboard, freshness, history, log_audit, quality, rollups, sessions, users
+from pulseboard.operators import content, dashboard, freshness, history, log_audit, quality, rollups, sessions, users
 from pulseboard.session import prepare
 from pulseboard.sources import tables
 
@@ -169,6 +169,23 @@ def duplicate_events(spark, tables_dir):
     return quality.duplicate_events(_events(spark, tables_dir))
 
 
+# -- content and audiences --------------------------------------------------------
+def view_completion_rates(spark, tables_dir):
+    return content.view_completion_rates(_events(spark, tables_dir), tables.content_catalog(spark, tables_dir))
+
+
+def content_view_conversion(spark, tables_dir):
+    return content.content_view_conversion(_events(spark, tables_dir))
+
+
+def engagement_cube(spark, tables_dir):
+    return history.engagement_cube(_events(spark, tables_dir))
+
+
+def rolling_active_users(spark, tables_dir):
+    return users.rolling_active_users(_events(spark, tables_dir))
+
+
 # -- rollups read from stored partials ----------------------------------------
 def hourly_rollup_merge_additive(spark, tables_dir):
     return rollups.merge_additive(_partials(spark, tables_dir))

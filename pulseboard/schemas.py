@@ -51,6 +51,14 @@ QUARANTINE = T.StructType(
     ]
 )
 
+CONTENT_CATALOG = T.StructType(
+    [
+        T.StructField("content_id", T.StringType()),
+        T.StructField("category", T.StringType()),
+        T.StructField("length_seconds", T.IntegerType()),
+    ]
+)
+
 _ROLLUP_MEASURES = [
     T.StructField("event_count", T.LongType()),
     T.StructField("unique_users", T.LongType()),

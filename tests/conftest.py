@@ -38,6 +38,6 @@ def duck(tables_dir) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection in UTC with the stored tables as views."""
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for t in ("user_events", "wire_events", "hourly_engagement"):
+    for t in ("user_events", "wire_events", "hourly_engagement", "content_catalog"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{tables_dir}/{t}.parquet'")
     return con
