@@ -3,6 +3,7 @@
     python -m pulseboard.cli run action_mix --tables /data/tables --as-of "2024-03-10 21:00:00" --out /tmp/mix
     python -m pulseboard.cli run ingest_events --tables /data/tables --work /warehouse/ingest
     python -m pulseboard.cli ingest --kafka broker:9092 --topic user_events --work /warehouse/ingest
+    python -m pulseboard.cli load --kafka broker:9092 --work /warehouse/live --once-each
     python -m pulseboard.cli ingest --log-folder /landing/log --work /warehouse/ingest --trigger "1 minute"
 
 ``run`` looks the name up among the report, table and streaming jobs. Results
@@ -14,12 +15,13 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from pulseboard.plans import maintenance, reports, streams
+from pulseboard.plans import loading, maintenance, reports, streams
 from pulseboard.session import build_session
 from pulseboard.sources.log import file_log_stream, kafka_log_stream
+from pulseboard.sources.warehouse import Warehouse
 from pulseboard.streaming.ingest import IngestPaths, start_ingest
 
-JOB_MODULES = (reports, maintenance, streams)
+JOB_MODULES = (reports, maintenance, streams, loading)
 
 
 def find_job(name: str):
@@ -49,11 +51,14 @@ def run_job(args) -> None:
 def run_ingest(args) -> None:
     spark = build_session("pulseboard-ingest")
     if args.kafka:
-        log = kafka_log_stream(spark, args.kafka, args.topic)
+        log = kafka_log_stream(spark, args.kafka, args.topic, args.starting_offsets)
     else:
         log = file_log_stream(spark, args.log_folder, args.glob)
     trigger = {"availableNow": True} if args.once else {"processingTime": args.trigger}
-    query = start_ingest(log, IngestPaths(args.work), trigger)
+    if args.command == "load":
+        query = loading.start_log_load(log, Warehouse(spark, args.work), trigger, args.once_each)
+    else:
+        query = start_ingest(log, IngestPaths(args.work), trigger)
     query.awaitTermination()
 
 
@@ -68,18 +73,27 @@ def main(argv=None) -> None:
     run.add_argument("--out", help="write the result as Parquet here instead of showing it")
     run.add_argument("--show", type=int, default=50)
     run.set_defaults(func=run_job)
-    ing = sub.add_parser("ingest", help="continuous ingest of the event log")
+    add_log_command(sub, "ingest", "continuous ingest of the event log")
+    load = add_log_command(sub, "load", "continuous load into fact table, hourly rollup and minute KPIs")
+    load.add_argument("--once-each", action="store_true", help="store events that senders repeat once")
+    args = parser.parse_args(argv)
+    args.func(args)
+
+
+def add_log_command(sub, name: str, purpose: str) -> argparse.ArgumentParser:
+    """A command that reads the log as a stream, from Kafka or from a folder."""
+    ing = sub.add_parser(name, help=purpose)
     src = ing.add_mutually_exclusive_group(required=True)
     src.add_argument("--kafka", help="bootstrap servers")
     src.add_argument("--log-folder", help="folder of Parquet log segments")
     ing.add_argument("--topic", default="user_events")
+    ing.add_argument("--starting-offsets", default="earliest", help="where a first start begins: earliest or latest")
     ing.add_argument("--glob", default="*.parquet")
     ing.add_argument("--work", required=True, help="folder for the tables and the checkpoint")
     ing.add_argument("--trigger", default="1 minute")
     ing.add_argument("--once", action="store_true", help="ingest what is available, then stop")
     ing.set_defaults(func=run_ingest)
-    args = parser.parse_args(argv)
-    args.func(args)
+    return ing
 
 
 if __name__ == "__main__":

@@ -13,14 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulseboard.operators import dashboard, rollups
-from pulseboard.operators.ingest import accepted_events, encode_events, quarantined
+from pulseboard.operators.ingest import accepted_events, encode_events
 from pulseboard.operators.quality import deduplicate_events as distinct_rows
-from pulseboard.schemas import WIRE_EVENTS
+from pulseboard.schemas import QUARANTINE, USER_EVENT_COLUMNS, USER_EVENTS
 from pulseboard.session import checkpoint_root, fresh_dir, prepare
 from pulseboard.sources import tables
 from pulseboard.sources.log import file_log_stream, publish_to_folder, publish_to_kafka, read_published
 from pulseboard.sources.warehouse import Warehouse
-from pulseboard.streaming.ingest import IngestPaths, ingest_available, read_facts, read_quarantine
+from pulseboard.streaming.ingest import (
+    EVENT, REJECTED, IngestPaths, ingest_available, ingest_records, read_facts, read_quarantine,
+)
 
 FACTS = "user_events"
 QUARANTINE_TABLE = "ingest_quarantine"
@@ -111,6 +113,16 @@ def deduplicate_events(spark, tables_dir, out_dir=None):
 
 
 # -- backfill -----------------------------------------------------------------
+def store_facts(spark: SparkSession, tables_dir: str, wh: Warehouse) -> None:
+    """Start the warehouse's fact table from the stored one, in place, unless it has one already."""
+    if wh.exists(FACTS):
+        return
+    if Warehouse(spark, tables_dir).exists(FACTS):
+        wh.overwrite(FACTS, clustered_by_day_user_time(tables.user_events(spark, tables_dir)), ["event_date"])
+    else:
+        wh.adopt(FACTS, tables.table_path(tables_dir, FACTS), USER_EVENTS, ["event_date"])
+
+
 def _dates(first, last) -> list[str]:
     a, b = dt.date.fromisoformat(str(first)), dt.date.fromisoformat(str(last))
     return [(a + dt.timedelta(days=i)).isoformat() for i in range((b - a).days + 1)]
@@ -125,19 +137,20 @@ def backfill(wh: Warehouse, log: DataFrame, first_date, last_date) -> DataFrame:
     """
     days = _dates(first_date, last_date)
     in_range = F.col("event_date").between(F.lit(days[0]).cast("date"), F.lit(days[-1]).cast("date"))
-    accepted = accepted_events(log).where(in_range)
-    rejected = quarantined(log)
+    records = ingest_records(log).persist()
+    accepted = records.where((F.col("record_kind") == EVENT) & in_range).select(*USER_EVENT_COLUMNS)
+    rejected = records.where(F.col("record_kind") == REJECTED).select(*QUARANTINE.fieldNames())
     wh.replace_partitions(FACTS, clustered_by_day_user_time(accepted), days)
     wh.overwrite(f"{QUARANTINE_TABLE}_backfill_{days[0]}_{days[-1]}", rejected)
+    records.unpersist()
     return wh.read(FACTS)
 
 
 def backfill_event_dates(spark, tables_dir, first_date="2024-03-08", last_date="2024-03-09", out_dir=None):
-    """Re-ingest a range of days from the log into a copy of the stored fact table."""
+    """Re-ingest a range of days from the log; the fact table's other days stay where they are."""
     prepare(spark)
     wh = _warehouse(spark, out_dir, "backfill")
-    if not wh.exists(FACTS):
-        wh.overwrite(FACTS, clustered_by_day_user_time(tables.user_events(spark, tables_dir)), ["event_date"])
+    store_facts(spark, tables_dir, wh)
     return backfill(wh, tables.wire_events(spark, tables_dir), first_date, last_date)
 
 
