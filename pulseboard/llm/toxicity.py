@@ -20,8 +20,9 @@ from pulseboard.llm.source_mixing import uniform
 from pulseboard.llm.tables import corpus_table, stored
 from pulseboard.llm.text_arrays import Texts, byte_grams, mix, slices
 
-GRAM_BYTES = 6
-FEATURES = 1024
+# Short n-grams join the forms of a word; long ones tell it from chance likenesses.
+GRAM_BYTES = (6, 8)
+FEATURES = 4096
 LEAST_SURPRISE = 25.0
 THRESHOLD = 0.7
 _SIEVE_BITS = 18
@@ -37,13 +38,20 @@ class ToxicityModel:
     sieve: np.ndarray
 
 
+def _grams(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+    """All n-grams in lower case, and the document of each."""
+    lowered = texts.lowered()
+    found = [byte_grams(lowered, n) for n in GRAM_BYTES]
+    return np.concatenate([g for g, _ in found]), np.concatenate([d for _, d in found])
+
+
 def _sieve_slot(grams: np.ndarray) -> np.ndarray:
     return (mix(grams) >> np.uint64(64 - _SIEVE_BITS)).astype(np.int64)
 
 
 def _present(texts: Texts, grams: np.ndarray, sieve: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which of the sorted ``grams`` each document holds: document and n-gram numbers, each pair once."""
-    found, doc = byte_grams(texts.lowered(), GRAM_BYTES)
+    found, doc = _grams(texts)
     maybe = sieve[_sieve_slot(found)]
     found, doc = found[maybe], doc[maybe]
     at = np.minimum(np.searchsorted(grams, found), len(grams) - 1)
@@ -66,7 +74,7 @@ def _fit(rows: np.ndarray, columns: np.ndarray, values: np.ndarray, toxic: np.nd
     return w[:n] * values, float(w[n])
 
 
-def learn_toxicity(docs: DataFrame, labels: DataFrame, max_docs: int = 40_000) -> ToxicityModel:
+def learn_toxicity(docs: DataFrame, labels: DataFrame, max_docs: int = 20_000) -> ToxicityModel:
     """Learn from the labelled documents, about ``max_docs`` of them drawn by id.
 
     Rows without a label of 0 or 1 are left out. If one class is missing, every text gets
@@ -77,7 +85,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, max_docs: int = 40_000) -
         for batch in batches:
             toxic = batch.column("toxic").to_numpy()
             for texts in slices(batch.column("text")):
-                grams, doc = byte_grams(texts.lowered(), GRAM_BYTES)
+                grams, doc = _grams(texts)
                 order = np.lexsort((grams, doc))
                 grams, doc = grams[order], doc[order]
                 once = np.append(True, (grams[1:] != grams[:-1]) | (doc[1:] != doc[:-1]))[: len(grams)]
@@ -101,9 +109,11 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, max_docs: int = 40_000) -
     surprise = F.try_divide(F.pow(F.col("bad") - expected, F.lit(2)), expected * (1 - n_bad / max(size, 1)))
     top = (
         counts.withColumn("ratio", ratio).withColumn("surprise", surprise).where(F.col("surprise") >= LEAST_SURPRISE)
-        .orderBy(F.desc("surprise"), "gram").limit(FEATURES).toPandas().sort_values("gram")
+        .orderBy(F.desc("surprise"), "gram").limit(FEATURES).toPandas()
     )
-    grams, ratios = top["gram"].to_numpy().astype(np.uint64), top["ratio"].to_numpy(float)
+    # Stored as signed numbers, searched as unsigned ones.
+    grams, order = np.unique(top["gram"].to_numpy(np.int64).view(np.uint64), return_index=True)
+    ratios = top["ratio"].to_numpy(float)[order]
     sieve = np.zeros(1 << _SIEVE_BITS, bool)
     sieve[_sieve_slot(grams)] = True
     if not n_bad or not n_good or not len(grams):
