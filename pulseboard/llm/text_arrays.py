@@ -9,7 +9,7 @@ words, lines and windows is equality of 64-bit polynomial hashes.
 from __future__ import annotations
 
 import itertools
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -169,14 +169,22 @@ def covered(starts: np.ndarray, length: int, n: int) -> np.ndarray:
     return np.cumsum(edge[:-1]) > 0
 
 
-def byte_grams(texts: Texts, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Every run of ``n`` (up to 8) bytes inside one document as a number, and its document."""
-    data, size = texts.data, len(texts.data) - n + 1
-    if size <= 0:
+def byte_grams(
+    texts: Texts, n: int, wanted: Callable[[np.ndarray], np.ndarray] | None = None
+) -> tuple[np.ndarray, np.ndarray]:
+    """Every run of ``n`` (up to 8) bytes inside one document as a number, and its document.
+
+    ``wanted`` may rule numbers out before they are copied.
+    """
+    if len(texts.data) < n:
         return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    codes = np.zeros(size, np.uint64)
-    for i in range(n):
-        codes |= data[i : i + size].astype(np.uint64) << np.uint64(8 * i)
+    codes, width = texts.data.astype(np.uint64), 1
+    while width < n:
+        step = min(width, n - width)
+        codes = codes[:-step] | codes[step:] << np.uint64(8 * step)
+        width += step
     doc = np.repeat(np.arange(len(texts)), np.diff(texts.offsets))
-    inside = doc[:size] == doc[n - 1 :]
-    return codes[inside], doc[:size][inside]
+    keep = doc[: len(codes)] == doc[n - 1 :]
+    if wanted is not None:
+        keep &= wanted(codes)
+    return codes[keep], doc[: len(codes)][keep]

@@ -7,7 +7,7 @@ each of them. Only the n-grams that separate the classes best are kept.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -38,10 +38,10 @@ class ToxicityModel:
     sieve: np.ndarray
 
 
-def _grams(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-    """All n-grams in lower case, and the document of each."""
+def _grams(texts: Texts, wanted: Callable[[np.ndarray], np.ndarray] | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """All (``wanted``) n-grams in lower case, and the document of each."""
     lowered = texts.lowered()
-    found = [byte_grams(lowered, n) for n in GRAM_BYTES]
+    found = [byte_grams(lowered, n, wanted) for n in GRAM_BYTES]
     return np.concatenate([g for g, _ in found]), np.concatenate([d for _, d in found])
 
 
@@ -51,9 +51,7 @@ def _sieve_slot(grams: np.ndarray) -> np.ndarray:
 
 def _present(texts: Texts, grams: np.ndarray, sieve: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which of the sorted ``grams`` each document holds: document and n-gram numbers, each pair once."""
-    found, doc = _grams(texts)
-    maybe = sieve[_sieve_slot(found)]
-    found, doc = found[maybe], doc[maybe]
+    found, doc = _grams(texts, lambda grams: sieve[_sieve_slot(grams)])
     at = np.minimum(np.searchsorted(grams, found), len(grams) - 1)
     real = grams[at] == found
     pairs = np.unique(doc[real] * len(grams) + at[real])

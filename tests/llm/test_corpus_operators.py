@@ -6,11 +6,13 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from pulseboard.llm import chat_format, embedding_dedup, language_id, line_dedup, ngram_join, packing, passage_dedup
 from pulseboard.llm import quality_rules, source_mixing, toxicity
+from pulseboard.llm.text_arrays import byte_grams, slices
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, id long, hash string"
 
@@ -219,3 +221,19 @@ def test_languages_and_toxic_texts_are_told_apart(spark, empty):
     assert {r.doc_id for r in scores.where("score >= 0.7").collect()} == {i for i in range(300) if i % 3 == 0}
     assert language_id.identify_language(empty, language_id.learn_languages(empty)).count() == 0
     assert toxicity.score_toxicity(docs, toxicity.learn_toxicity(empty, train.limit(0))).count() == len(rows)
+
+
+@pytest.mark.parametrize("length", [1, 3, 4, 6, 8])
+def test_byte_grams_stay_inside_their_text(length):
+    # Rows made up for the test.
+    rows = ["", "abcdefgh", None, "abc", "é" * 9, "x"]
+    found = []
+    for texts in slices(pa.array(rows, pa.string())):
+        grams, doc = byte_grams(texts, length)
+        found += zip((texts.first + doc).tolist(), grams.tolist(), strict=True)
+        odd, _ = byte_grams(texts, length, lambda codes: codes % np.uint64(2) == 1)
+        assert odd.tolist() == [g for g in grams.tolist() if g % 2]
+    data = [(row or "").encode() for row in rows]
+    assert found == [
+        (i, int.from_bytes(text[at : at + length], "little")) for i, text in enumerate(data) for at in range(len(text) - length + 1)
+    ]
