@@ -1,11 +1,11 @@
 """Line dedup: remove blocks of lines that the corpus already holds.
 
-Lines are grouped into chunks whose borders depend only on nearby lines: a border
-precedes a line if a rolling hash over the hashes of that line and the one before falls
-in one of ``BORDER_ODDS`` classes. A line inserted or lost in a copy moves only the
-borders beside it, so the chunks around it still match. Of each chunk of two or more
-lines that repeats, the copy with the smallest document id and position stays. Copies
-are found by hash and confirmed by comparing their bytes.
+A block is every two neighbouring lines, or one line of over ``LONG_LINE`` words. Blocks
+overlap, so a repeated passage of any two or more lines is found wherever it starts and
+whatever stands around it. Of each block that repeats, the copy with the smallest
+document id and position counts as the first; the lines of all others go. Every line
+removed stays somewhere earlier in the corpus. Copies are found by hash and confirmed by
+comparing their bytes.
 
 Everything is built from Spark SQL functions; no Python runs in the tasks.
 """
@@ -17,77 +17,73 @@ from pyspark.sql import functions as F
 
 from pulseboard.llm.tables import corpus_table, stored
 
-BORDER_ODDS = 4
-_BORDER = "\x1e<chunk border>\x1e"
+LONG_LINE = 50
 
 
-def chunks_of(text: Column) -> Column:
-    """A text's lines as an array of chunks; joined by line feeds they give the text again.
+def lines_of(text: Column) -> Column:
+    """A text's lines, each with the blank lines that follow it; joined by line feeds they give the text again."""
+    return F.split(text, r"\n(?=[^\S\n]*+\S)")
 
-    A text that holds the internal border mark itself is one chunk.
-    """
-    lines = F.split(text, "\n")
-    before = F.concat(F.array(F.lit(None).cast("string")), F.slice(lines, 1, F.greatest(F.size(lines) - 1, F.lit(0))))
-
-    def mark(line: Column, last: Column) -> Column:
-        roll = F.pmod(F.xxhash64(last).bitwiseXOR(F.shiftleft(F.xxhash64(line), 1)), F.lit(BORDER_ODDS * 1024))
-        return F.when(last.isNotNull() & (roll < 1024), F.concat(F.lit(_BORDER), line)).otherwise(line)
-
-    marked = F.zip_with(lines, before, mark)
-    return F.when(text.contains(_BORDER), F.array(text)).otherwise(F.split(F.array_join(marked, "\n"), "\n" + _BORDER))
 
+def blocks_of(lines: Column) -> Column:
+    """For ``n`` lines, ``n`` blocks of a line and the next, then ``n`` of a long line alone; null where there is none.
 
-def _keys(chunks: Column) -> Column:
-    """A number for each chunk: its position, then 32 bits of its hash."""
-    return F.transform(chunks, lambda c, i: F.shiftleft(i.cast("long"), 32) + F.pmod(F.xxhash64(c), F.lit(1 << 32)))
+    Blank lines at a block's end do not count.
+    """
+    line = lambda c: F.substring_index(c, "\n", 1)
+    following = F.slice(lines, F.lit(2), F.size(lines))
+    pairs = F.zip_with(lines, following, lambda a, b: F.when(a.rlike(r"\S"), F.concat(a, F.lit("\n"), line(b))))
+    # Anchored, so that a shorter line is read once.
+    long = F.transform(lines, lambda a: F.when(a.rlike(rf"\A\s*+(?:\S++\s++){{{LONG_LINE}}}\S"), line(a)))
+    return F.concat(pairs, long)
 
 
-def repeated_chunks(docs: DataFrame) -> DataFrame:
-    """Chunks with an earlier copy, as ``id`` and an array of their keys.
+def repeated_blocks(docs: DataFrame) -> DataFrame:
+    """Blocks with an earlier copy, as ``id``, ``version`` and an array of their places in ``blocks_of``.
 
-    ``docs`` has ``id`` and ``text``. The hashes of all chunks are counted first; only
-    the text of chunks that repeat is then moved and compared.
+    ``docs`` has ``id``, ``version`` and ``text``. The hashes of all blocks are counted
+    first; only the text of blocks that repeat is then moved and compared.
     """
-    rows = docs.where("id is not null").withColumn("chunks", chunks_of(F.col("text")))
-    hashes = F.transform("chunks", lambda c: F.when(c.contains("\n"), F.xxhash64(c)))
-    found = rows.select("id", F.explode(F.arrays_zip(_keys(F.col("chunks")).alias("key"), hashes.alias("hash"))).alias("c"))
-    found = stored(found.select("id", "c.key", "c.hash").where("hash is not null"), "line-chunks")
-    place = F.struct("id", "key")
+    document = ["id", "version"]
+    rows = docs.where("id is not null")
+    hashes = F.transform(blocks_of(F.col("lines")), lambda b: F.when(b.isNotNull(), F.xxhash64(b)))
+    found = rows.select(*document, lines_of(F.col("text")).alias("lines")).select(*document, F.posexplode(hashes).alias("at", "hash"))
+    found = stored(found.where("hash is not null"), "line-blocks")
+    place = F.struct(*document, "at")
     again = found.groupBy("hash").agg(F.min(place).alias("a"), F.max(place).alias("b")).where("a != b").select("hash")
-    wanted = found.join(again, "hash").groupBy("id").agg(F.collect_set("key").alias("wanted"))
-    texts = rows.join(wanted, "id").select(
-        "id",
-        F.explode(
-            F.transform(
-                F.array_intersect(_keys(F.col("chunks")), "wanted"),
-                lambda k: F.struct(k.alias("key"), F.get("chunks", F.shiftright(k, 32).cast("int")).alias("chunk")),
-            )
-        ).alias("c"),
+    wanted = found.join(again, "hash").groupBy(*document).agg(F.collect_set("at").alias("wanted"))
+    texts = rows.join(wanted, document).select(*document, "wanted", lines_of(F.col("text")).alias("lines"))
+    texts = texts.select(*document, "wanted", blocks_of(F.col("lines")).alias("blocks")).select(
+        *document, F.explode(F.transform("wanted", lambda i: F.struct(i.alias("at"), F.get("blocks", i).alias("block")))).alias("b")
+    )
+    texts = stored(texts.select(*document, "b.*", F.xxhash64("b.block").alias("hash")), "line-block-texts")
+    first = texts.groupBy("hash").agg(F.min(F.struct(*document, "at", "block")).alias("first"))
+    copies = texts.join(first, "hash").where(
+        (F.col("block") == F.col("first.block")) & (place != F.struct("first.id", "first.version", "first.at"))
     )
-    texts = stored(texts.select("id", "c.*", F.xxhash64("c.chunk").alias("hash")), "line-chunk-texts")
-    first = texts.groupBy("hash").agg(F.min(F.struct("id", "key", "chunk")).alias("first"))
-    copies = texts.join(first, "hash").where((F.col("chunk") == F.col("first.chunk")) & (place != F.struct("first.id", "first.key")))
-    return copies.groupBy("id").agg(F.collect_set("key").alias("removed"))
+    return copies.groupBy(*document).agg(F.collect_set("at").alias("removed"))
 
 
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
-    """``docs`` with repeated line chunks cut from ``text``; ``n_chars``, if present, follows.
+    """``docs`` with repeated blocks of lines cut from ``text``; ``n_chars``, if present, follows.
 
     Every row stays, with all its columns; a text may become empty. Null and empty texts
     and rows without ``doc_id`` pass unchanged. Rows that share an id and a text count as
     one document.
     """
-    removed = repeated_chunks(docs.select(F.col("doc_id").alias("id"), "text"))
-    rows = docs.select(F.col("doc_id").alias("id"), F.struct("*").alias("doc")).join(removed, "id", "left")
-    rows = rows.withColumn("chunks", F.when(F.col("removed").isNotNull(), chunks_of(F.col("doc.text"))))
-    left = F.transform(
-        F.array_except(_keys(F.col("chunks")), "removed"), lambda k: F.get("chunks", F.shiftright(k, 32).cast("int"))
-    )
-    rows = rows.select("doc", F.coalesce(F.array_join(left, "\n"), "doc.text").alias("new"))
+    document = [F.col("doc_id").alias("id"), F.xxhash64("text").alias("version")]
+    removed = repeated_blocks(docs.select(*document, "text"))
+    rows = docs.select(*document, F.struct("*").alias("doc")).join(removed, ["id", "version"], "left")
+    rows = rows.select("doc", "removed", F.when(F.col("removed").isNotNull(), lines_of(F.col("doc.text"))).alias("lines"))
+    n = F.size("lines")
+    gone = F.flatten(F.transform("removed", lambda i: F.when(i < n, F.array(i, i + 1)).otherwise(F.array(i - n))))
+    kept = F.when(F.col("removed").isNotNull(), F.array_except(F.sequence(F.lit(0), n - 1), gone))
+    left = F.array_join(F.transform(kept, lambda i: F.get("lines", i)), "\n")
+    rows = rows.select("doc", F.coalesce(left, "doc.text").alias("new"))
     changed = {"text": F.col("new"), "n_chars": F.length("new")}
     return rows.select(*(changed.get(c, F.col("doc").getField(c)).cast(t).alias(c) for c, t in docs.dtypes))
 
 
 def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All documents with repeated line chunks removed."""
+    """All documents with repeated blocks of lines removed."""
     return remove_repeated_lines(corpus_table(spark, tables_dir, "documents"))

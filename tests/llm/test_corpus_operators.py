@@ -80,23 +80,42 @@ def test_jaccard_groups_match_all_pairs(docs, empty, texts, size, percent, tile,
     assert ngram_join.jaccard_groups(empty).count() == 0
 
 
-def test_repeated_line_chunks_keep_their_first_copy(docs, empty, texts):
-    chunks = dict(docs.select("doc_id", line_dedup.chunks_of(F.col("text"))).collect())
+def without_repeated_lines(texts):
+    """A plain reading of the rule for texts without blank lines."""
     seen, want = set(), {}
     for i in sorted(texts):
-        kept = []
-        for chunk in chunks[i] or []:
-            if "\n" not in chunk or chunk not in seen:
-                kept.append(chunk)
-            seen.add(chunk)
-        want[i] = None if texts[i] is None else "\n".join(kept)
+        lines = (texts[i] or "").split("\n")
+        gone = set()
+        for k, line in enumerate(lines):
+            for n in [2] * (k + 1 < len(lines)) + [1] * (len(words(line)) > 50):
+                block = "\n".join(lines[k : k + n])
+                if block.strip():
+                    gone |= set(range(k, k + n)) if block in seen else set()
+                    seen.add(block)
+        want[i] = None if texts[i] is None else "\n".join(x for k, x in enumerate(lines) if k not in gone)
+    return want
+
+
+def test_repeated_lines_keep_their_first_copy(docs, empty, texts):
     out = line_dedup.remove_repeated_lines(docs)
+    want = without_repeated_lines(texts)
     assert out.dtypes == docs.dtypes
     assert {r.doc_id: r.text for r in out.collect()} == want
-    assert want[3] != texts[3]
+    assert want[1] == texts[1].split("\n")[0] and want[2] == want[3] == ""
     assert line_dedup.remove_repeated_lines(empty).count() == 0
 
 
+def test_short_passages_go_whatever_surrounds_them(spark):
+    line = lambda name, n=30: " ".join(f"{name}{k}" for k in range(n))
+    rows = [(0, f"{line('a')}\n{line('b')}\n\n{line('c')}\n{line('long', 51)}\nThanks")]
+    for i in range(1, 20):
+        rows.append((i, f"{line(f'x{i}')}\n{line('b')}\n\n{line('c')}\n\n{line(f'y{i}')}\n{line('long', 51)}\n{line(f'z{i}')}\n\nThanks"))
+    rows.append((1, f"{line('other')}\n{line('a')}\n{line('b')}"))
+    out = line_dedup.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    want = [rows[0], (1, line("other"))] + [(i, f"{line(f'x{i}')}\n{line(f'y{i}')}\n{line(f'z{i}')}\n\nThanks") for i in range(1, 20)]
+    assert sorted(map(tuple, out)) == sorted(want)
+
+
 def test_statistics_match_a_plain_count(docs, texts):
     for r in quality_rules.text_statistics(docs).collect():
         text = texts[r.doc_id] or ""
