@@ -6,9 +6,11 @@ information gain on two thirds of the labelled rows, prunes it on the rest, and
 it while it stays precise there. ``rule_column`` turns the list into one Spark
 ``CASE WHEN``: a document gets the number of the first rule that matches, else null.
 
-Only counts reach the driver: labelled documents per combination of binned
-statistics, at most ``(bins + 1) ** len(FEATURES) * 4`` rows however many documents
-are labelled.
+Before each rule the thresholds are drawn anew from the documents that no rule covers
+yet, so a rare fault gets its own once the common ones are dealt with.
+
+Only counts reach the driver: labelled documents per combination of binned statistics,
+at most ``(2 * len(QUANTILES) + 1) ** len(FEATURES) * 4`` rows however many are labelled.
 """
 
 from __future__ import annotations
@@ -31,6 +33,8 @@ from pulseboard.llm.text_arrays import (
 REPEAT_WINDOW = 8
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
+# Of each class; those beside the extremes do not hang on single rows.
+QUANTILES = (0.0, 0.02, 0.2, 0.5, 0.8, 0.98, 1.0)
 
 _SYMBOL = np.zeros(256, bool)
 _SYMBOL[list(b"#*$%&|<>")] = True
@@ -145,29 +149,22 @@ def _matches(rule: list[Condition] | Rule, cells: dict, edges: dict) -> np.ndarr
     return out
 
 
-def learn_rules(
-    statistics: DataFrame, labels: DataFrame, bins: int = 8, max_rules: int = 8, max_conditions: int = 3,
-    min_precision: float = 0.9,
-) -> list[Rule]:
-    """Learn rules that mark low-quality documents (``quality`` 0) that pass the base checks.
+def _edges(rows: DataFrame) -> dict[str, list[float]]:
+    """Thresholds of each feature, midway between neighbouring quantiles of both classes.
 
-    A rule is kept if at least ``min_precision`` of the held-back rows it covers are low
-    quality. Rows with null labels are ignored; without low-quality rows the list is empty.
+    A rule so keeps its distance from good documents.
     """
-    known = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    rows = statistics.where(~F.col("base_failed")).join(known, "doc_id").select(
-        "quality", (F.crc32(F.col("doc_id").cast("string")) % 3 == 0).alias("held_back"),
-        *(F.expr(v).alias(k) for k, v in FEATURES.items()),
-    )
-    # Thresholds lie midway between neighbouring quantiles of both classes, their extremes included:
-    # a rare fault gets bins of its own, and a rule keeps its distance from good documents.
-    shares = [i / (bins // 2 - 1) for i in range(bins // 2)]
-    cuts = rows.groupBy("quality").agg(*(F.percentile_approx(k, shares, 1000).alias(k) for k in FEATURES)).collect()
+    cuts = rows.groupBy("quality").agg(*(F.percentile_approx(k, list(QUANTILES), 1000).alias(k) for k in FEATURES)).collect()
     points = {k: sorted({float(x) for r in cuts for x in r[k] or ()}) for k in FEATURES}
     edges = {k: [(a + b) / 2 for a, b in itertools.pairwise(v)] for k, v in points.items()}
-    edges = {k: v for k, v in edges.items() if v}
+    return {k: v for k, v in edges.items() if v}
+
+
+def _next_rule(rows: DataFrame, max_conditions: int, min_precision: float) -> Rule | None:
+    """The best rule for ``rows``, or null if none is precise on the rows held back."""
+    edges = _edges(rows)
     if not edges:
-        return []
+        return None
     binned = [
         F.when(F.col(k).isNull(), -1).otherwise(sum((F.col(k) > e).cast("int") for e in v)).alias(k)
         for k, v in edges.items()
@@ -177,21 +174,34 @@ def learn_rules(
     # A bin number above i means a value above edge i.
     bad, held = (counts["quality"] == 0).to_numpy(), counts["held_back"].to_numpy(bool)
     weight = counts["count"].to_numpy(float)
-    left, rules = np.ones(len(counts), bool), []
-    while len(rules) < max_rules:
-        rule = _grow(cells, weight * (left & ~bad & ~held), weight * (left & bad & ~held), edges, max_conditions)
-        scored = []
-        for n in range(1, len(rule) + 1):
-            hit = left & held & _matches(rule[:n], cells, edges)
-            p, q = weight[hit & bad].sum(), weight[hit & ~bad].sum()
-            scored.append(((p - q) / (p + q + 1), p / (p + q) if p else 0.0, n))
-        if not scored:
-            break
-        _, precision, n = max(scored, key=lambda s: (s[0], -s[2]))
-        if precision < min_precision:
-            break
-        rules.append(tuple(rule[:n]))
-        left &= ~_matches(rule[:n], cells, edges)
+    rule = _grow(cells, weight * (~bad & ~held), weight * (bad & ~held), edges, max_conditions)
+    scored = []
+    for n in range(1, len(rule) + 1):
+        hit = held & _matches(rule[:n], cells, edges)
+        p, q = weight[hit & bad].sum(), weight[hit & ~bad].sum()
+        scored.append(((p - q) / (p + q + 1), p / (p + q) if p else 0.0, n))
+    if not scored:
+        return None
+    _, precision, n = max(scored, key=lambda s: (s[0], -s[2]))
+    return tuple(rule[:n]) if precision >= min_precision else None
+
+
+def learn_rules(
+    statistics: DataFrame, labels: DataFrame, max_rules: int = 8, max_conditions: int = 3, min_precision: float = 0.9,
+) -> list[Rule]:
+    """Learn rules that mark low-quality documents (``quality`` 0) that pass the base checks.
+
+    A rule is kept if at least ``min_precision`` of the held-back rows it covers are low
+    quality. Rows with null labels are ignored; without low-quality rows the list is empty.
+    """
+    known = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.min("quality").alias("quality"))
+    rows = stored(statistics.where(~F.col("base_failed")).join(known, "doc_id").select(
+        "quality", (F.crc32(F.col("doc_id").cast("string")) % 3 == 0).alias("held_back"), *_STATISTICS,
+        *(F.expr(v).alias(k) for k, v in FEATURES.items()),
+    ), "labelled-statistics")
+    rules = []
+    while len(rules) < max_rules and (rule := _next_rule(rows.where(rule_column(rules).isNull()), max_conditions, min_precision)):
+        rules.append(rule)
     return rules
 
 

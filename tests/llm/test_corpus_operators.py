@@ -140,6 +140,23 @@ def test_rules_find_the_fault_and_spare_good_texts(spark, empty):
     assert quality_rules.judge_quality(empty, labels).count() == 0
 
 
+def test_rules_find_a_rare_mild_fault_beside_common_ones(spark):
+    # Made-up documents: some in capitals, some full of symbols, and a few with fewer symbols.
+    def text(i, kind):
+        found = [f"w{i:04}x{k:02}" for k in range(40)]
+        if kind == "capitals":
+            return " ".join(found).upper()
+        marks = {"full": ["##"] * 40, "mild": ["#"] * 12 + [""] * 28, "good": ["#" * (i % 3 == 0)] + [""] * 39}[kind]
+        return " ".join(map("".join, zip(found, marks, strict=True)))
+
+    kinds = ["capitals"] * 200 + ["full"] * 60 + ["mild"] * 24 + ["good"] * 250
+    random.Random(1).shuffle(kinds)
+    docs = spark.createDataFrame([(i, text(i, k)) for i, k in enumerate(kinds)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(k == "good")) for i, k in enumerate(kinds)], "doc_id long, quality int")
+    judged = {r.doc_id: r.kept for r in quality_rules.judge_quality(docs, labels).collect()}
+    assert judged == {i: k == "good" for i, k in enumerate(kinds)}
+
+
 def test_texts_without_words_are_rejected(spark, docs, texts):
     labels = spark.createDataFrame([(i, i % 2, 0) for i in texts], "doc_id long, quality int, toxic int")
     kept = {r.doc_id: r.kept for r in quality_rules.judge_quality(docs, labels).collect()}
