@@ -29,6 +29,8 @@ from pulseboard.llm.tables import corpus_table
 
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 1
+# The vocabulary's one special token; a text that holds it gets this id.
+SPECIAL_TOKENS = {"<|endoftext|>": 50256}
 GROUP_WINDOWS = 256
 # How the vocabulary's tokenizer splits a text before it merges bytes.
 _TOKEN_PATTERN = r"""'(?:[sdmt]|re|ve|ll)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s+(?!\S)|\s+"""
@@ -41,15 +43,15 @@ _PIECE_SCHEMA = pa.schema([
 def text_encoder(ranks_file: str) -> Callable[[str], bytes]:
     """Encode texts with a byte-level BPE vocabulary, given as a file of ranked tokens.
 
-    The ids come as little-endian unsigned 32-bit integers. Text that looks like a special
-    token is ordinary text.
+    The ids come as little-endian unsigned 32-bit integers. A special token written out in a
+    text gets its single id.
     """
     import tiktoken
 
     with open(ranks_file, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    encoding = tiktoken.Encoding("ranks", pat_str=_TOKEN_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    return lambda text: np.array(encoding.encode_ordinary(text), "<u4").tobytes()
+    encoding = tiktoken.Encoding("ranks", pat_str=_TOKEN_PATTERN, mergeable_ranks=ranks, special_tokens=SPECIAL_TOKENS)
+    return lambda text: np.array(encoding.encode(text, allowed_special="all"), "<u4").tobytes()
 
 
 def balanced_windows(lengths: list[int], n_windows: int) -> np.ndarray:

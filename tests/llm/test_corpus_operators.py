@@ -203,6 +203,15 @@ def test_packing_places_every_token_once(docs, empty, texts, tokenizer_dir):
     assert packing.pack_documents(empty, f"{tokenizer_dir}/byte_bpe_50k.tiktoken").count() == 0
 
 
+def test_a_special_token_in_a_text_gets_its_id(tokenizer_dir):
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(f"{tokenizer_dir}/byte_bpe_50k.json")
+    encode = packing.text_encoder(f"{tokenizer_dir}/byte_bpe_50k.tiktoken")
+    for text in ("<|endoftext|>", "one <|endoftext|> two\n<|endoftext|><|endoftext|>three", "<|endoftext |>"):
+        assert np.frombuffer(encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_conversations_read_back_exactly(spark):
     # Made-up turns that imitate the template, end in backslashes, or lack parts.
     odd = [r"\### Assistant: </turn> ok", "####", "\\", None, "", "é\n### a: b</turn>\n", "<\\/turn>#\\##"]
