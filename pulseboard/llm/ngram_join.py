@@ -2,7 +2,9 @@
 
 1. Candidates. Sets are put in bands by size and cut into parts by hash range, one part
    more than two linked sets of that band can differ in. Linked sets then agree in a
-   whole part, so documents that share none are never compared.
+   whole part. That part may be empty in both; sets that leave so many parts empty that
+   this can happen also share one of their first shingles. Documents that share neither
+   are never compared.
 2. Tiles. Documents connected by shared parts, most alike first collapsed to one per equal
    set, are compared in tiles ordered by set size. Hashed bitmaps of the sets bound each
    overlap from above by counting bits; only pairs that pass have their sorted sets
@@ -56,7 +58,12 @@ def size_bands(percent: int, longest: int) -> list[int]:
 
 
 def part_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """A key for each part of a sorted set, in its own size band and in the next."""
+    """Keys of a sorted set, of which any linked set has one too, for its own size band and the next.
+
+    Each part with shingles gives a key. Where a linked set could differ in all of these,
+    the first shingles give one each, one more than the two sets can differ in.
+    """
+    size = len(shingles)
     bands = size_bands(percent, len(shingles))
     bands.append(max(bands[-1] + 1, bands[-1] * 100 // percent))
     out = []
@@ -66,6 +73,10 @@ def part_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
         starts = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
         sums = np.add.reduceat(mix(shingles), starts)
         out.append(mix(sums + part[starts] * np.uint64(0x9E3779B97F4A7C15) + np.uint64(largest)))
+        differ = (size + min(largest, size * 100 // percent)) * (100 - percent) // (100 + percent)
+        if len(starts) <= differ:
+            first = mix(shingles[: differ + 1])
+            out.append(mix(first + np.uint64(parts) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(largest)))
     return np.concatenate(out)
 
 

@@ -96,6 +96,15 @@ def without_repeated_lines(texts):
     return want
 
 
+@pytest.mark.parametrize(("shared", "one", "other", "percent"), [(4, 1, 0, 80), (8, 1, 1, 80), (16, 2, 2, 80), (9, 1, 0, 90), (18, 1, 1, 90)])
+def test_sets_at_the_threshold_share_a_key(shared, one, other, percent):
+    rng = np.random.default_rng(5)
+    for _ in range(3000):
+        found = rng.integers(0, 1 << 64, shared + one + other, np.uint64)
+        a, b = np.sort(found[: shared + one]), np.sort(np.append(found[:shared], found[shared + one :]))
+        assert len(np.intersect1d(ngram_join.part_keys(a, percent), ngram_join.part_keys(b, percent)))
+
+
 def test_repeated_lines_keep_their_first_copy(docs, empty, texts):
     out = line_dedup.remove_repeated_lines(docs)
     want = without_repeated_lines(texts)
