@@ -2,7 +2,6 @@ import os
 import tempfile
 from pathlib import Path
 
-import duckdb
 import pytest
 
 from pulseboard.session import build_session
@@ -32,12 +31,3 @@ def spark():
 @pytest.fixture()
 def scratch():
     return tempfile.mkdtemp(prefix="pulseboard-test-")
-
-
-def duck(tables_dir) -> duckdb.DuckDBPyConnection:
-    """A DuckDB connection in UTC with the stored tables as views."""
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    for t in ("user_events", "wire_events", "hourly_engagement", "content_catalog"):
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{tables_dir}/{t}.parquet'")
-    return con
