@@ -33,7 +33,7 @@ END_OF_DOCUMENT = 1
 SPECIAL_TOKENS = {"<|endoftext|>": 50256}
 GROUP_WINDOWS = 256
 # How the vocabulary's tokenizer splits a text before it merges bytes.
-_TOKEN_PATTERN = r"""'(?:[sdmt]|re|ve|ll)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s+(?!\S)|\s+"""
+TOKEN_PATTERN = r"""'(?:[sdmt]|re|ve|ll)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s+(?!\S)|\s+"""
 _PIECE_SCHEMA = pa.schema([
     ("doc_id", pa.int64()), ("start", pa.int64()), ("ids", pa.binary()), ("doc_tokens", pa.int64()),
     ("sequence_id", pa.int64()), ("offset", pa.int64()),
@@ -50,7 +50,7 @@ def text_encoder(ranks_file: str) -> Callable[[str], bytes]:
 
     with open(ranks_file, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    encoding = tiktoken.Encoding("ranks", pat_str=_TOKEN_PATTERN, mergeable_ranks=ranks, special_tokens=SPECIAL_TOKENS)
+    encoding = tiktoken.Encoding("ranks", pat_str=TOKEN_PATTERN, mergeable_ranks=ranks, special_tokens=SPECIAL_TOKENS)
     return lambda text: np.array(encoding.encode(text, allowed_special="all"), "<u4").tobytes()
 
 
