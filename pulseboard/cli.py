@@ -19,7 +19,7 @@ from pulseboard.plans import loading, maintenance, reports, streams
 from pulseboard.session import build_session
 from pulseboard.sources.log import file_log_stream, kafka_log_stream
 from pulseboard.sources.warehouse import Warehouse
-from pulseboard.streaming.ingest import IngestPaths, start_ingest
+from pulseboard.streaming.ingest import start_ingest
 
 JOB_MODULES = (reports, maintenance, streams, loading)
 
@@ -58,7 +58,7 @@ def run_ingest(args) -> None:
     if args.command == "load":
         query = loading.start_log_load(log, Warehouse(spark, args.work), trigger, args.once_each)
     else:
-        query = start_ingest(log, IngestPaths(args.work), trigger)
+        query = start_ingest(log, Warehouse(spark, args.work), trigger)
     query.awaitTermination()
 
 

@@ -8,6 +8,7 @@ back from the committed table.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,11 +22,9 @@ from pulseboard.sources import tables
 from pulseboard.sources.log import file_log_stream, publish_to_folder, publish_to_kafka, read_published
 from pulseboard.sources.warehouse import Warehouse
 from pulseboard.streaming.ingest import (
-    EVENT, REJECTED, IngestPaths, ingest_available, ingest_records, read_facts, read_quarantine,
+    EVENT, FACTS, QUARANTINE_TABLE, REJECTED, ingest_available, ingest_records,
 )
 
-FACTS = "user_events"
-QUARANTINE_TABLE = "ingest_quarantine"
 ROLLUP = "hourly_engagement"
 KPIS = "engagement_kpis"
 
@@ -42,7 +41,7 @@ def wire_log_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # -- ingest -------------------------------------------------------------------
-def run_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> IngestPaths:
+def run_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> Warehouse:
     """Ingest every message of the log that this pipeline has not yet seen.
 
     The run is incremental: the checkpoint under ``out_dir`` records which log
@@ -50,19 +49,19 @@ def run_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = None)
     those, and a crashed run resumes without repeating committed batches.
     """
     prepare(spark)
-    paths = IngestPaths(out_dir or fresh_dir(spark, "ingest"))
-    ingest_available(wire_log_stream(spark, tables_dir), paths)
-    return paths
+    wh = _warehouse(spark, out_dir, "ingest")
+    ingest_available(wire_log_stream(spark, tables_dir), wh)
+    return wh
 
 
 def ingest_events(spark, tables_dir, out_dir=None):
     """Typed fact rows of every accepted message, as stored by the ingest run."""
-    return read_facts(spark, run_ingest(spark, tables_dir, out_dir))
+    return run_ingest(spark, tables_dir, out_dir).read(FACTS)
 
 
 def ingest_quarantine(spark, tables_dir, out_dir=None):
     """Rejected messages with their reasons, as stored by the ingest run."""
-    stored = read_quarantine(spark, run_ingest(spark, tables_dir, out_dir))
+    stored = run_ingest(spark, tables_dir, out_dir).read(QUARANTINE_TABLE)
     return stored.select("log_partition", "log_offset", "value", "reject_reason")
 
 
@@ -90,11 +89,22 @@ def compact_events_layout(spark, tables_dir, out_dir=None):
     """Rewrite the fact table by day, clustered by user and time, then switch readers."""
     prepare(spark)
     wh = _warehouse(spark, out_dir, "compact")
-    events = tables.user_events(spark, tables_dir)
-    wh.overwrite(FACTS, clustered_by_day_user_time(events), ["event_date"])
+    rewrite_facts(wh, spark, tables_dir)
     return wh.read(FACTS)
 
 
+def rewrite_facts(
+    wh: Warehouse, spark: SparkSession, tables_dir: str, change: Callable[[DataFrame], DataFrame] | None = None
+) -> None:
+    """Store the fact table, changed if asked, laid out by day, user and time.
+
+    Where the table is rewritten in its own folder, rows that a load appends meanwhile stay.
+    """
+    version = wh.current(FACTS) if wh.root == tables_dir.rstrip("/") else None
+    events = wh.read(FACTS, version) if version else tables.user_events(spark, tables_dir)
+    wh.overwrite(FACTS, clustered_by_day_user_time(change(events) if change else events), ["event_date"], read=version)
+
+
 # The compacted table holds exactly the input rows; only their layout changes.
 COMPACTED_EVENTS_SQL = """
 SELECT event_id, user_id, content_id, action, platform, region, session_id, "timestamp", duration_seconds,
@@ -107,8 +117,7 @@ def deduplicate_events(spark, tables_dir, out_dir=None):
     """Write a clean fact table with one row per distinct full row and its copy count."""
     prepare(spark)
     wh = _warehouse(spark, out_dir, "dedup")
-    clean = distinct_rows(tables.user_events(spark, tables_dir))
-    wh.overwrite(FACTS, clustered_by_day_user_time(clean), ["event_date"])
+    rewrite_facts(wh, spark, tables_dir, distinct_rows)
     return wh.read(FACTS)
 
 
@@ -200,9 +209,10 @@ def replay_windows(wh: Warehouse, log: DataFrame) -> DataFrame:
     # One value per replayed day: a short list.
     days = [r.window_date.isoformat() for r in replayed.select("window_date").distinct().collect()]
     windows = replayed.select("window_start").distinct()
-    stored = wh.read(KPIS)
+    version = wh.current(KPIS)
+    stored = wh.read(KPIS, version)
     kept = stored.where(F.col("window_date").cast("string").isin(days)).join(windows, "window_start", "left_anti")
-    wh.replace_partitions(KPIS, _clustered_kpis(kept.unionByName(replayed)), days)
+    wh.replace_partitions(KPIS, _clustered_kpis(kept.unionByName(replayed)), days, read=version)
     return replayed.drop("window_date")
 
 

@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 from pulseboard.operators import rollups
 from pulseboard.operators.ingest import accepted_events
 from pulseboard.plans.maintenance import wire_log_stream
-from pulseboard.sources import tables
 from pulseboard.session import fresh_dir, prepare
+from pulseboard.sources import tables
+from pulseboard.sources.warehouse import Warehouse
 from pulseboard.streaming import aggregates
 from pulseboard.streaming.common import run_to_end
-from pulseboard.streaming.ingest import IngestPaths, ingest_available, read_facts
+from pulseboard.streaming.ingest import FACTS, ingest_available
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -24,10 +25,10 @@ AVAILABLE_NOW = {"availableNow": True}
 def stream_ingest_restart(spark, tables_dir, out_dir=None, restarts: int = 2):
     """Continuous ingest, stopped and restarted from its checkpoint; returns the stored facts."""
     prepare(spark)
-    paths = IngestPaths(out_dir or fresh_dir(spark, "stream-ingest"))
+    wh = Warehouse(spark, out_dir or fresh_dir(spark, "stream-ingest"))
     for _ in range(1 + restarts):
-        ingest_available(wire_log_stream(spark, tables_dir), paths, name="stream_ingest")
-    return read_facts(spark, paths)
+        ingest_available(wire_log_stream(spark, tables_dir), wh, name="stream_ingest")
+    return wh.read(FACTS)
 
 
 def stream_minute_kpis(spark, tables_dir, out_dir=None):

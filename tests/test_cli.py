@@ -6,7 +6,7 @@ import shutil
 from pulseboard import cli
 from pulseboard.operators import ingest
 from pulseboard.sources import tables
-from pulseboard.streaming.ingest import IngestPaths, read_facts
+from pulseboard.sources.warehouse import Warehouse
 
 
 def test_run_writes_result(spark, data_dir, scratch):
@@ -23,5 +23,5 @@ def test_ingest_once_from_log_folder(spark, data_dir, scratch):
     work = os.path.join(scratch, "work")
     cli.main(["ingest", "--log-folder", landing, "--work", work, "--once"])
     want = ingest.accepted_events(tables.wire_events(spark, str(data_dir / "odd")))
-    got = read_facts(spark, IngestPaths(work))
+    got = Warehouse(spark, work).read("user_events")
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0

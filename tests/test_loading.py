@@ -11,7 +11,9 @@ from pulseboard.operators import rollups
 from pulseboard.operators.ingest import accepted_events, quarantined
 from pulseboard.plans import loading, maintenance, reports
 from pulseboard.sources import tables
+from pulseboard.sources.log import file_log_stream
 from pulseboard.sources.warehouse import Warehouse
+from pulseboard.streaming.common import run_to_end
 
 
 def check_derived(wh):
@@ -42,7 +44,7 @@ def test_load_compact_backfill_and_report_share_one_fact_table(spark, data_dir,
 
 def test_load_that_fails_half_way_is_finished_by_the_next(spark, data_dir, scratch):
     src = str(data_dir / "odd")
-    with mock.patch.object(loading, "refresh_derived", side_effect=OSError("made up for the test")):
+    with mock.patch.object(loading, "keep_current", side_effect=OSError("made up for the test")):
         with pytest.raises(StreamingQueryException):
             loading.stream_live_tables(spark, src, out_dir=scratch)
     live = loading.stream_live_tables(spark, src, out_dir=scratch)
@@ -50,6 +52,49 @@ def test_load_that_fails_half_way_is_finished_by_the_next(spark, data_dir, scrat
     check_derived(Warehouse(spark, scratch))
 
 
+def test_later_batches_read_no_stored_events(spark, data_dir, scratch):
+    log = tables.wire_events(spark, str(data_dir / "odd"))
+    for i, part in enumerate(log.randomSplit([1.0, 1.0, 1.0, 1.0], 7)):
+        part.coalesce(1).write.parquet(f"{scratch}/log/{i}")
+    wh, read, reads = Warehouse(spark, f"{scratch}/live"), Warehouse.read, []
+
+    def noted(self, name, *version):
+        reads.append(name)
+        return read(self, name, *version)
+
+    for times in (1, 4):
+        # The second start finds three more parts of the log, one for each batch.
+        stream = file_log_stream(spark, f"{scratch}/log/" + ("0" if times == 1 else "*"), max_files_per_trigger=1)
+        with mock.patch.object(Warehouse, "read", noted):
+            run_to_end(loading.start_log_load(stream, wh, {"availableNow": True}, once_each=True))
+        if times == 1:
+            reads.clear()
+    assert set(reads) == {"hourly_engagement", "engagement_kpis"}
+    assert_same_rows(spark_rows(wh.read("user_events")), spark_rows(accepted_events(log).distinct()))
+    check_derived(wh)
+
+
+def test_table_is_compacted_while_a_load_appends(spark, data_dir, scratch):
+    src = str(data_dir / "odd")
+    got = loading.compact_during_load(spark, src, out_dir=scratch)
+    want = tables.user_events(spark, src).unionByName(accepted_events(tables.wire_events(spark, src)))
+    assert_same_rows(spark_rows(got), spark_rows(want))
+    assert len(Warehouse(spark, scratch).current("user_events")["parts"]) == 1
+
+
+def test_rewrite_keeps_rows_appended_meanwhile(spark, scratch):
+    wh = Warehouse(spark, scratch)
+    wh.overwrite("t", spark.range(10))
+    version = wh.current("t")
+    rows = wh.read("t", version)
+    wh.append("t", spark.range(10, 15))
+    wh.overwrite("t", rows, read=version)
+    assert sorted(r.id for r in wh.read("t").collect()) == list(range(15))
+    # Another rewrite of the first version would bring its rows back.
+    with pytest.raises(RuntimeError):
+        wh.overwrite("t", rows, read=version)
+
+
 def test_events_already_stored_are_not_stored_again(spark, data_dir, scratch):
     events = accepted_events(tables.wire_events(spark, str(data_dir / "odd")))
     assert loading.not_yet_stored(events, events).count() == 0

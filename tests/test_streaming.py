@@ -13,9 +13,10 @@ from pulseboard.operators import dashboard, ingest, rollups
 from pulseboard.plans import streams
 from pulseboard.sources import tables
 from pulseboard.sources.log import file_log_stream
+from pulseboard.sources.warehouse import Warehouse
 from pulseboard.streaming import aggregates
 from pulseboard.streaming.common import run_to_end
-from pulseboard.streaming.ingest import IngestPaths, ingest_available, read_facts, read_quarantine
+from pulseboard.streaming.ingest import ingest_available
 
 
 def _segment(folder, name, rows):
@@ -66,9 +67,9 @@ def test_watermark_sequence(spark, scratch):
                  for r in aggregates.read_kpis(spark, f"{scratch}/kpis").collect())
     assert got == [(dt.datetime(2024, 1, 1, 10, 0), 4, 3), (dt.datetime(2024, 1, 1, 10, 1), 3, 3)]
     # Without aggregation every row is kept.
-    paths = IngestPaths(f"{scratch}/ingest")
-    ingest_available(file_log_stream(spark, log_dir, max_files_per_trigger=1), paths)
-    assert read_facts(spark, paths).count() == 9
+    wh = Warehouse(spark, f"{scratch}/ingest")
+    ingest_available(file_log_stream(spark, log_dir, max_files_per_trigger=1), wh)
+    assert wh.read("user_events").count() == 9
 
 
 def test_restarts_neither_lose_nor_repeat(spark, data_dir, scratch):
@@ -76,16 +77,16 @@ def test_restarts_neither_lose_nor_repeat(spark, data_dir, scratch):
     os.makedirs(log_dir)
     src = tables.wire_events(spark, str(data_dir / "odd")).toPandas()
     chunks = [src.iloc[i::4] for i in range(4)]
-    paths = IngestPaths(f"{scratch}/ingest")
+    wh = Warehouse(spark, f"{scratch}/ingest")
     for i, chunk in enumerate(chunks):
         _segment(log_dir, f"seg-{i:03d}.parquet", list(chunk.itertuples(index=False, name=None)))
         # Each start processes what has arrived, one segment per micro-batch, then stops.
-        ingest_available(file_log_stream(spark, log_dir, max_files_per_trigger=1), paths)
+        ingest_available(file_log_stream(spark, log_dir, max_files_per_trigger=1), wh)
         if i == 1:
-            ingest_available(file_log_stream(spark, log_dir, max_files_per_trigger=1), paths)
+            ingest_available(file_log_stream(spark, log_dir, max_files_per_trigger=1), wh)
     log = tables.wire_events(spark, str(data_dir / "odd"))
-    assert_same_rows(spark_rows(read_facts(spark, paths)), spark_rows(ingest.accepted_events(log)))
-    assert_same_rows(spark_rows(read_quarantine(spark, paths)), spark_rows(ingest.quarantined(log)))
+    assert_same_rows(spark_rows(wh.read("user_events")), spark_rows(ingest.accepted_events(log)))
+    assert_same_rows(spark_rows(wh.read("ingest_quarantine")), spark_rows(ingest.quarantined(log)))
 
 
 def test_stream_rollup_matches_batch_and_survives_replays(spark, data_dir, scratch):
@@ -170,16 +171,16 @@ def test_replayed_batches_are_not_stored_twice(spark, data_dir, scratch):
     def log():
         return file_log_stream(spark, log_dir, max_files_per_trigger=1)
 
-    paths = IngestPaths(f"{scratch}/ingest")
-    ingest_available(log(), paths)
+    wh = Warehouse(spark, f"{scratch}/ingest")
+    ingest_available(log(), wh)
     root = f"{scratch}/rollup"
     run_to_end(aggregates.start_hourly_rollup(log(), root, f"{root}/_ck", {"availableNow": True}))
     assert _forget_last_commit(paths.checkpoint) == 2
     assert _forget_last_commit(f"{root}/_ck") == 2
-    ingest_available(log(), paths)
+    ingest_available(log(), wh)
     run_to_end(aggregates.start_hourly_rollup(log(), root, f"{root}/_ck", {"availableNow": True}))
     accepted = ingest.accepted_events(tables.wire_events(spark, str(data_dir / "odd")))
-    facts = read_facts(spark, paths)
+    facts = wh.read("user_events")
     assert facts.exceptAll(accepted).count() == 0 and accepted.exceptAll(facts).count() == 0
     assert_same_rows(spark_rows(aggregates.read_hourly_rollup(spark, root)),
                      spark_rows(rollups.hourly_rollup(accepted)))
