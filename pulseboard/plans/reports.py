@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pulseboard.operators import content, dashboard, freshness, history, log_audit, quality, rollups, sessions, users
+from pulseboard.operators import content, dashboard, freshness, history, log_audit, quality, recommend, rollups, sessions, users
 from pulseboard.session import prepare
 from pulseboard.sources import tables
 
@@ -178,6 +178,10 @@ def content_view_conversion(spark, tables_dir):
     return content.content_view_conversion(_events(spark, tables_dir))
 
 
+def recommend_content(spark, tables_dir, split_date="2024-03-10"):
+    return recommend.recommend_content(_events(spark, tables_dir), split_date)
+
+
 def engagement_cube(spark, tables_dir):
     return history.engagement_cube(_events(spark, tables_dir))
 
