@@ -17,6 +17,7 @@ other tiles.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,6 +32,7 @@ from pulseboard.llm.text_arrays import Texts, in_one_doc, mix, slices, windows,
 TILE_DOCS = 1500
 BITMAP_BITS = 1024
 KEYS_PER_PART = 4_000_000
+_KEY = "_row_key"
 
 
 def shingle_sets(texts: Texts, words: int) -> Iterator[np.ndarray]:
@@ -57,6 +59,11 @@ def size_bands(percent: int, longest: int) -> list[int]:
     return bands
 
 
+def size_band(percent: int) -> F.Column:
+    """Number of a set's size band, of equal width in the logarithm: linked sets lie in one or in neighbouring ones."""
+    return F.floor(F.log(F.col("n_shingles") + F.lit(0.5)) / F.lit(math.log(100 / percent) + 1e-9)).cast("int")
+
+
 def part_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     """Keys of a sorted set, of which any linked set has one too, for its own size band and the next.
 
@@ -80,24 +87,22 @@ def part_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(out)
 
 
-def _signatures(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Set size, set hash and part keys of every document."""
+def _signatures(docs: DataFrame, words: int) -> DataFrame:
+    """Set size and set hash of every document."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for texts in slices(batch.column("text")):
-                sizes, hashes, keys = [], [], []
+                sizes, hashes = [], []
                 for s in shingle_sets(texts, words):
                     sizes.append(len(s))
                     hashes.append(int(mix(s).sum()) >> 1 if len(s) else 0)
-                    keys.append(part_keys(s, percent).tobytes() if len(s) else b"")
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("id").slice(texts.first, len(texts)), pa.array(sizes, pa.int64()),
-                     pa.array(hashes, pa.int64()), pa.array(keys, pa.binary())],
-                    names=["id", "n_shingles", "set_hash", "keys"],
+                    [batch.column("id").slice(texts.first, len(texts)), pa.array(sizes, pa.int64()), pa.array(hashes, pa.int64())],
+                    names=["id", "n_shingles", "set_hash"],
                 )
 
-    return docs.mapInArrow(sign, "id long, n_shingles long, set_hash long, keys binary")
+    return docs.mapInArrow(sign, "id long, n_shingles long, set_hash long")
 
 
 def _stars(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -110,38 +115,37 @@ def _stars(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, n
     return keys[first], ids[first], links
 
 
-def candidate_links(signatures: DataFrame) -> DataFrame:
-    """Links ``a``, ``b`` that connect all documents sharing a part key, as stars."""
-    total = signatures.agg(F.sum(F.octet_length("keys") / 8)).first()[0] or 0
-    parts = max(int(signatures.sparkSession.conf.get("spark.sql.shuffle.partitions")), int(total / KEYS_PER_PART))
+def candidate_links(docs: DataFrame, words: int, percent: int, shingles: int) -> DataFrame:
+    """Links ``a``, ``b`` that connect all documents sharing a part key, as stars.
+
+    ``shingles`` is their number in all sets together; it sets the number of tasks.
+    """
+    keys = 5 * shingles * (100 - percent) // (100 + percent)
+    parts = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), keys // KEYS_PER_PART)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Within a batch each key keeps its least id, so that a key of many documents stays small.
         for batch in batches:
-            keys = batch.column("keys").to_pylist()
-            ids = np.repeat(batch.column("id").to_numpy(), [len(k) // 8 for k in keys])
-            keys, ids, links = _stars(np.frombuffer(b"".join(keys), np.uint64), ids)
+            sets = (s for texts in slices(batch.column("text")) for s in shingle_sets(texts, words))
+            keys = [part_keys(s, percent) if len(s) else s for s in sets]
+            ids = np.repeat(batch.column("id").to_numpy(), [len(k) for k in keys])
+            keys, ids, links = _stars(np.concatenate(keys) if keys else np.zeros(0, np.uint64), ids)
             yield from packed_by_part(parts, keys, ids)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([-1]), pa.array([links[:, 0].tobytes()]), pa.array([links[:, 1].tobytes()])],
-                names=["part", "keys", "value0"],
-            )
+            if len(links):
+                # Links found here pass through any task.
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([int(links[0, 0]) % parts]), pa.array([links.astype(np.int64).tobytes()]), pa.nulls(1, pa.binary())],
+                    names=["part", "keys", "value0"],
+                )
 
     def link(table: pa.Table) -> pa.Table:
-        _, _, links = _stars(unpacked(table["keys"], np.uint64), unpacked(table["value0"], np.int64))
+        keyed = table.filter(table["value0"].is_valid())
+        _, _, links = _stars(unpacked(keyed["keys"], np.uint64), unpacked(keyed["value0"], np.int64))
+        links = np.concatenate([links, unpacked(table.filter(table["value0"].is_null())["keys"], np.int64).reshape(-1, 2)])
         return pa.table({"a": links[:, 0], "b": links[:, 1]})
 
-    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            table = pa.Table.from_batches([batch])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(unpacked(table[c], np.int64)) for c in ("keys", "value0")], names=["a", "b"]
-            )
-
-    dealt = stored(signatures.where("n_shingles > 0").select("id", "keys").mapInArrow(
-        deal, "part long, keys binary, value0 binary"), "shingle-parts")
-    across = dealt.where("part >= 0").groupBy("part").applyInArrow(link, "a long, b long")
-    return across.union(dealt.where("part < 0").mapInArrow(unpack, "a long, b long"))
+    dealt = docs.mapInArrow(deal, "part long, keys binary, value0 binary")
+    return dealt.groupBy("part").applyInArrow(link, "a long, b long")
 
 
 def _compare(ids: np.ndarray, sets: list[np.ndarray], new: np.ndarray, percent: int) -> list[tuple[int, int]]:
@@ -197,11 +201,11 @@ def _sets(docs: DataFrame, words: int) -> DataFrame:
         for batch in batches:
             packed = [s.tobytes() for texts in slices(batch.column("text")) for s in shingle_sets(texts, words)]
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in ("cluster", "size", "id")), pa.array(packed, pa.binary())],
-                names=["cluster", "size", "id", "shingles"],
+                [*(batch.column(c) for c in carried), pa.array(packed, pa.binary())], names=[*carried, "shingles"],
             )
 
-    return docs.select("cluster", "size", "id", "text").mapInArrow(pack, "cluster long, size long, id long, shingles binary")
+    carried = ("cluster", "size", "n_shingles", "id")
+    return docs.select(*carried, "text").mapInArrow(pack, ", ".join(f"{c} long" for c in carried) + ", shingles binary")
 
 
 def jaccard_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -214,49 +218,76 @@ def jaccard_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     rows without an id have no group.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string").alias("text"))
-    signatures = stored(_signatures(rows, words, percent), "shingle-signatures")
-    known = signatures.where("id is not null")
-    clusters = components(candidate_links(known)).select("id", F.col("component_id").alias("cluster"))
+    signatures = stored(_signatures(rows, words), "shingle-signatures")
+    known, rows = signatures.where("id is not null and n_shingles > 0"), rows.where("id is not null")
+    shingles = known.agg(F.sum("n_shingles")).first()[0] or 0
+    clusters = components(candidate_links(rows, words, percent, shingles)).select("id", F.col("component_id").alias("cluster"))
     # One document of each equal set stands for the others.
-    members = known.select("id", "n_shingles", "set_hash").join(clusters, "id")
+    members = known.join(clusters, "id")
     equal = members.groupBy("cluster", "n_shingles", "set_hash").agg(F.min("id").alias("first"))
     members = stored(members.join(equal, ["cluster", "n_shingles", "set_hash"]), "shingle-members")
     copies = members.where("id != first").select(F.col("id").alias("a"), F.col("first").alias("b"))
     sizes = equal.groupBy("cluster").agg(F.count("*").alias("size")).where("size > 1")
-    chosen = members.where("id = first").select("id", "cluster").distinct().join(sizes, "cluster")
-    sets = stored(_sets(rows.join(chosen, "id"), words), "shingle-sets")
+    chosen = members.where("id = first").groupBy("id", "cluster").agg(F.max("n_shingles").alias("n_shingles"))
+    # Stored, so that Spark knows its size: while it is small, no text is moved to pick these documents.
+    chosen = stored(chosen.join(sizes, "cluster"), "shingle-chosen")
 
     # First round: every document once, and a large group's smallest one in all its tiles.
     n_tiles = F.ceil(F.col("size") / TILE_DOCS).cast("int")
     tile = F.pmod(F.xxhash64("id"), n_tiles).cast("int")
     is_hub = F.col("id") == F.col("cluster")
     everywhere = F.when(is_hub, F.sequence(F.lit(0), n_tiles - 1)).otherwise(F.array(tile))
+    sets = _sets(rows.join(chosen, "id"), words)
     first = stored(_tile_links(sets.select("*", F.lit(True).alias("new"), F.explode(everywhere).alias("tile")), percent).union(copies), "shingle-links")
-    large = sets.where(F.col("size") > TILE_DOCS)
+    large = chosen.where(F.col("size") > TILE_DOCS)
     if not large.isEmpty():
         # Second round: documents of large groups that are not connected to its smallest one
-        # meet all others of their group, again in tiles.
+        # meet all others of their group that lie in their size band or next to it, again in tiles.
         joined = components(first)
         hubs = joined.select(F.col("id").alias("cluster"), F.col("component_id").alias("hub_component"))
         loose = (
-            large.select("id", "cluster").join(joined, "id", "left").join(hubs, "cluster", "left")
+            large.join(joined, "id", "left").join(hubs, "cluster", "left")
             .where(~F.coalesce(F.col("component_id") == F.col("hub_component"), F.lit(False)) & ~is_hub)
         )
-        loose = stored(loose.select("id", "cluster").distinct(), "shingle-loose")
-        blocks = loose.groupBy("cluster").agg(F.ceil(F.count("*") / TILE_DOCS).cast("int").alias("n_blocks"))
-        again = large.join(blocks, "cluster").join(loose.select("id", F.lit(True).alias("is_loose")), "id", "left")
-        n_blocks = F.col("n_blocks")
+        loose = stored(loose.select("id", "cluster", size_band(percent).alias("band")).distinct(), "shingle-loose")
+        blocks = loose.groupBy("cluster", "band").agg(F.ceil(F.count("*") / TILE_DOCS).cast("int").alias("n_blocks"))
+        near = F.explode(F.sequence(size_band(percent) - 1, size_band(percent) + 1)).alias("band")
+        others = stored(large.select("*", near).join(blocks, ["cluster", "band"]), "shingle-others")
+        counts = others.groupBy("cluster", "band").agg(F.ceil(F.count("*") / TILE_DOCS).cast("int").alias("n_tiles"))
+        others = others.join(counts, ["cluster", "band"])
+        n_blocks, n_tiles = F.col("n_blocks"), F.col("n_tiles")
         block = F.pmod(F.xxhash64("id", F.lit(1)), n_blocks).cast("int")
-        as_other = again.select("*", F.lit(False).alias("new"), F.explode(F.sequence(F.lit(0), n_blocks - 1)).alias("b"), tile.alias("t"))
-        as_loose = again.where("is_loose").select("*", F.lit(True).alias("new"), block.alias("b"), F.explode(F.sequence(F.lit(0), n_tiles - 1)).alias("t"))
-        both = as_other.union(as_loose.select(as_other.columns)).withColumn("tile", F.col("b") * n_tiles + F.col("t"))
-        first = first.union(_tile_links(both, percent))
+        tile = F.pmod(F.xxhash64("id"), n_tiles).cast("int")
+        as_other = others.select("id", "cluster", "band", F.lit(False).alias("new"), F.explode(F.sequence(F.lit(0), n_blocks - 1)).alias("b"), tile.alias("t"), "n_tiles")
+        as_loose = others.join(loose, ["id", "cluster", "band"]).select(
+            "id", "cluster", "band", F.lit(True).alias("new"), block.alias("b"), F.explode(F.sequence(F.lit(0), n_tiles - 1)).alias("t"), "n_tiles"
+        )
+        places = as_other.union(as_loose).select("id", "new", F.xxhash64("cluster", "band").alias("group"), (F.col("b") * n_tiles + F.col("t")).alias("tile"))
+        sets = _sets(rows.join(large, "id"), words).select("id", "shingles")
+        again = sets.join(stored(places, "shingle-places"), "id").withColumnRenamed("group", "cluster")
+        first = first.union(_tile_links(again, percent))
     groups = components(first)
     return signatures.join(groups, "id", "left").select(
         F.col("id").alias("doc_id"), "n_shingles", F.coalesce("component_id", "id").alias("component_id")
     )
 
 
+def without_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """One row of each group of linked documents; documents without links stay.
+
+    Rows are told apart by id and text, so rows without an id take part, and of rows
+    equal in both one stays.
+    """
+    keyed = docs.withColumn(_KEY, F.xxhash64(F.col("doc_id"), F.col("text")))
+    groups = stored(jaccard_groups(keyed.select(F.col(_KEY).alias("doc_id"), "text"), words, percent), "near-copies")
+    # Both lists are stored, so that Spark knows their size: while they are small, no text is moved to drop rows.
+    dropped = stored(groups.where("doc_id != component_id").select(F.col("doc_id").alias(_KEY)).distinct(), "near-copies-dropped")
+    repeated = stored(groups.groupBy(F.col("doc_id").alias(_KEY)).count().where("count > 1").select(_KEY), "repeated-rows")
+    kept = keyed.join(dropped, _KEY, "left_anti")
+    once = kept.join(repeated, _KEY, "left_semi").dropDuplicates([_KEY])
+    return kept.join(repeated, _KEY, "left_anti").union(once.select(kept.columns)).select(docs.columns)
+
+
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of near copies among all documents: three-word shingles that agree to 90 %."""
     return jaccard_groups(corpus_table(spark, tables_dir, "documents"), words=3, percent=90)

@@ -31,7 +31,9 @@ SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 1
 # The vocabulary's one special token; a text that holds it gets this id.
 SPECIAL_TOKENS = {"<|endoftext|>": 50256}
+# Remainders are dealt when they fill this many windows or are this many.
 GROUP_WINDOWS = 256
+GROUP_PIECES = 16_384
 # How the vocabulary's tokenizer splits a text before it merges bytes.
 TOKEN_PATTERN = r"""'(?:[sdmt]|re|ve|ll)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s+(?!\S)|\s+"""
 _PIECE_SCHEMA = pa.schema([
@@ -143,7 +145,7 @@ def pack_documents(docs: DataFrame, ranks_file: str, capacity: int = SEQUENCE_TO
                 for start in range(full, total, capacity // 2):
                     waiting.append((doc_id, start, ids[4 * start : 4 * min(start + capacity // 2, total)], total))
                 waiting_tokens += total - full
-                if waiting_tokens >= GROUP_WINDOWS * capacity:
+                if waiting_tokens >= GROUP_WINDOWS * capacity or len(waiting) >= GROUP_PIECES:
                     place()
                 if len(out) >= 2000:
                     yield flush()

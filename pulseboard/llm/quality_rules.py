@@ -85,11 +85,21 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 texts.sums(_SHOUT[data]),
             ]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").slice(texts.first, n), *(pa.array(c.astype(np.int64)) for c in columns)],
-                names=["doc_id", *_STATISTICS],
+                [batch.column("doc").slice(texts.first, n), *(pa.array(c.astype(np.int64)) for c in columns)],
+                names=["doc", *_STATISTICS],
             )
 
 
+def _counted(docs: DataFrame, carried: Column) -> DataFrame:
+    """Statistics of every document beside a column ``doc`` that is carried along."""
+    rows = docs.select(carried.alias("doc"), F.col("text").cast("string").alias("text"))
+    schema = ", ".join([f"doc {rows.schema['doc'].dataType.simpleString()}", *(f"{c} long" for c in _STATISTICS)])
+    failed = (F.col("n_words") < MIN_WORDS) | (
+        100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")
+    )
+    return rows.mapInArrow(_count, schema).withColumn("base_failed", failed)
+
+
 def text_statistics(docs: DataFrame) -> DataFrame:
     """Counts per document over its whole text; a null text counts as empty.
 
@@ -97,12 +107,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     text, ``n_dup_lines`` lines with a word that equal an earlier line. ``base_failed``
     marks texts under 20 words or with over 30 % repeated words.
     """
-    schema = ", ".join(["doc_id long", *(f"{c} long" for c in _STATISTICS)])
-    found = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(_count, schema)
-    failed = (F.col("n_words") < MIN_WORDS) | (
-        100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")
-    )
-    return found.withColumn("base_failed", failed)
+    return _counted(docs, F.col("doc_id").cast("long")).withColumnRenamed("doc", "doc_id")
 
 
 @dataclass(frozen=True)
@@ -228,6 +233,12 @@ def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     )
 
 
+def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that pass the base checks and all learned rules, each judged by its own text."""
+    rules = learn_rules(stored(text_statistics(docs), "text-statistics"), labels)
+    return _counted(docs, F.struct("*")).where(~F.col("base_failed") & rule_column(rules).isNull()).select("doc.*")
+
+
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Judge all documents with rules learned from the labelled ones."""
     judged = judge_quality(corpus_table(spark, tables_dir, "documents"), corpus_table(spark, tables_dir, "labels"))

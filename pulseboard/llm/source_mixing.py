@@ -67,14 +67,14 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, see
     """Repeat or leave out documents to reach the target weights, in globally shuffled order.
 
     The columns are those of ``docs``; a document drawn k times gives k equal rows.
-    Sources that hold only empty or null texts keep every row once. Equal rows with equal
-    ids draw equal counts. An empty table gives an empty table.
+    Sources that hold only empty or null texts keep every row once. Rows of one id draw
+    equal counts, and so do rows without an id that have one text. An empty table gives an empty table.
     """
     rates = stored(source_rates(docs, weights), "source-rates")
     if rates.count() <= SMALL_TABLE_ROWS:
         rates = F.broadcast(rates)
     rates = rates.select(F.col("source").alias("of_source"), "rate")
-    rows = docs.select(F.col("source").alias("by_source"), F.col("doc_id").alias("by_id"), F.struct("*").alias("doc"))
+    rows = docs.select(F.col("source").alias("by_source"), F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")).alias("by_id"), F.struct("*").alias("doc"))
     rows = rows.join(rates, F.col("by_source").eqNullSafe(F.col("of_source")))
     count = poisson_count(F.col("rate"), uniform(seed, "by_id"))
     copies = rows.withColumn("n", count).where("n > 0").select("doc", "by_id", F.explode(F.sequence(F.lit(1), "n")).alias("copy"))
