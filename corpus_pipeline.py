@@ -12,17 +12,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from pulseboard.llm.line_dedup import remove_repeated_lines
-from pulseboard.llm.ngram_join import jaccard_groups
+from pulseboard.llm.ngram_join import without_near_copies
 from pulseboard.llm.packing import pack_documents
-from pulseboard.llm.quality_rules import judge_quality
+from pulseboard.llm.quality_rules import good_documents
 from pulseboard.llm.source_mixing import mix_sources
 from pulseboard.llm.tables import corpus_table, stored
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that pass the base checks and the rules learned from the labelled ones."""
-    judged = judge_quality(docs, corpus_table(spark, tables_dir, "labels"))
-    return docs.join(judged.where("not kept").select("doc_id"), "doc_id", "left_anti")
+    return good_documents(docs, corpus_table(spark, tables_dir, "labels"))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -32,8 +31,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group whose five-word shingles agree to 80 %."""
-    groups = stored(jaccard_groups(docs, words=5, percent=80), "near-copies")
-    return docs.join(groups.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti")
+    return without_near_copies(docs, words=5, percent=80)
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
