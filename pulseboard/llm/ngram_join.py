@@ -1,18 +1,17 @@
 """N-gram Jaccard join: link documents whose sets of word shingles overlap enough.
 
-1. Candidates. Sets are put in bands by size and cut into parts by hash range, one part
-   more than two linked sets of that band can differ in. Linked sets then agree in a
-   whole part. That part may be empty in both; sets that leave so many parts empty that
-   this can happen also share one of their first shingles. Documents that share neither
-   are never compared.
-2. Tiles. Documents connected by shared parts, most alike first collapsed to one per equal
-   set, are compared in tiles ordered by set size. Hashed bitmaps of the sets bound each
-   overlap from above by counting bits; only pairs that pass have their sorted sets
-   intersected. A pair already connected is skipped: the result needs groups, not pairs.
+1. Candidates. Linked sets share one of their rarest shingles: at ``percent`` 80 two sets
+   differ in so little that the rarest fifth of each can't be disjoint. How many documents hold
+   each shingle is counted exactly, so passages that many documents share, and words that often
+   follow each other, bring nobody together while a document has shingles of its own.
+2. Tiles. Documents connected by such shingles, first collapsed to one per equal set, are
+   compared in tiles, ordered by set size. Hashed bitmaps of the sets bound each overlap from
+   above by counting bits; only pairs that pass have their sorted sets intersected. A pair
+   already connected is skipped: the result needs groups, not pairs.
 
 A group too large for one tile is dealt over many. Each tile also holds the group's
 smallest document, and only documents left unconnected to it are compared with the
-other tiles.
+others of their size band and the bands next to it.
 """
 
 from __future__ import annotations
@@ -31,7 +30,8 @@ from pulseboard.llm.text_arrays import Texts, in_one_doc, mix, slices, windows,
 
 TILE_DOCS = 1500
 BITMAP_BITS = 1024
-KEYS_PER_PART = 4_000_000
+SHARD_SHINGLES = 600_000
+SHINGLES_PER_PART = 3_000_000
 _KEY = "_row_key"
 
 
@@ -51,40 +51,19 @@ def shingle_sets(texts: Texts, words: int) -> Iterator[np.ndarray]:
             yield windows(found.hash[start:end], end - start) if end > start else np.zeros(0, np.uint64)
 
 
-def size_bands(percent: int, longest: int) -> list[int]:
-    """Greatest set size of each band. Linked sets lie in one band or in neighbouring ones."""
-    bands = [1]
-    while bands[-1] < longest:
-        bands.append(max(bands[-1] + 1, bands[-1] * 100 // percent))
-    return bands
-
-
 def size_band(percent: int) -> F.Column:
     """Number of a set's size band, of equal width in the logarithm: linked sets lie in one or in neighbouring ones."""
     return F.floor(F.log(F.col("n_shingles") + F.lit(0.5)) / F.lit(math.log(100 / percent) + 1e-9)).cast("int")
 
 
-def part_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """Keys of a sorted set, of which any linked set has one too, for its own size band and the next.
+def rarest(shingles: np.ndarray, holders: np.ndarray, percent: int) -> np.ndarray:
+    """The rarest shingles of a set, of which any linked set has one among its own rarest.
 
-    Each part with shingles gives a key. Where a linked set could differ in all of these,
-    the first shingles give one each, one more than the two sets can differ in.
+    ``holders`` says how many documents hold each. A shingle of one document connects nobody and is left out.
     """
-    size = len(shingles)
-    bands = size_bands(percent, len(shingles))
-    bands.append(max(bands[-1] + 1, bands[-1] * 100 // percent))
-    out = []
-    for largest in bands[-2:]:
-        parts = 2 * largest * (100 - percent) // (100 + percent) + 1
-        part = (shingles >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
-        starts = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
-        sums = np.add.reduceat(mix(shingles), starts)
-        out.append(mix(sums + part[starts] * np.uint64(0x9E3779B97F4A7C15) + np.uint64(largest)))
-        differ = (size + min(largest, size * 100 // percent)) * (100 - percent) // (100 + percent)
-        if len(starts) <= differ:
-            first = mix(shingles[: differ + 1])
-            out.append(mix(first + np.uint64(parts) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(largest)))
-    return np.concatenate(out)
+    n = len(shingles) - -(-len(shingles) * percent // 100) + 1
+    first = np.lexsort((shingles, holders))[:n]
+    return shingles[first[holders[first] > 1]]
 
 
 def _signatures(docs: DataFrame, words: int) -> DataFrame:
@@ -116,27 +95,44 @@ def _stars(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, n
 
 
 def candidate_links(docs: DataFrame, words: int, percent: int, shingles: int) -> DataFrame:
-    """Links ``a``, ``b`` that connect all documents sharing a part key, as stars.
+    """Links ``a``, ``b`` that connect all documents that share one of their rarest shingles, as stars.
 
-    ``shingles`` is their number in all sets together; it sets the number of tasks.
+    Documents are dealt into shards. Each sends its shingles to the tasks that own their part of the
+    hash range and learns how many documents hold them. ``shingles`` is the size of all sets together.
     """
-    keys = 5 * shingles * (100 - percent) // (100 + percent)
-    parts = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), keys // KEYS_PER_PART)
-
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Within a batch each key keeps its least id, so that a key of many documents stays small.
-        for batch in batches:
-            sets = (s for texts in slices(batch.column("text")) for s in shingle_sets(texts, words))
-            keys = [part_keys(s, percent) if len(s) else s for s in sets]
-            ids = np.repeat(batch.column("id").to_numpy(), [len(k) for k in keys])
-            keys, ids, links = _stars(np.concatenate(keys) if keys else np.zeros(0, np.uint64), ids)
-            yield from packed_by_part(parts, keys, ids)
-            if len(links):
-                # Links found here pass through any task.
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([int(links[0, 0]) % parts]), pa.array([links.astype(np.int64).tobytes()]), pa.nulls(1, pa.binary())],
-                    names=["part", "keys", "value0"],
-                )
+    shards = shingles // SHARD_SHINGLES + 1
+    parts = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), shingles // SHINGLES_PER_PART)
+    rows = docs.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shards)))
+
+    def shard_sets(table: pa.Table) -> list[np.ndarray]:
+        return [s for texts in slices(table["text"]) for s in shingle_sets(texts, words)]
+
+    def offer(table: pa.Table) -> pa.Table:
+        keys, counts = np.unique(np.concatenate(shard_sets(table)), return_counts=True)
+        sent = pa.Table.from_batches(packed_by_part(parts, keys, np.minimum(counts, 255).astype(np.uint8)))
+        return sent.append_column("shard", pa.array([table["shard"][0].as_py()] * len(sent), pa.int64()))
+
+    def count(table: pa.Table) -> pa.Table:
+        keys, place = np.unique(unpacked(table["keys"], np.uint64), return_inverse=True)
+        holders = np.bincount(place, unpacked(table["value0"], np.uint8), len(keys))
+        answers = np.minimum(holders, 255).astype(np.uint8)[place]
+        ends = np.cumsum([len(k) // 8 for k in table["keys"].to_pylist()])
+        return pa.table({
+            "shard": table["shard"], "part": table["part"],
+            "holders": pa.array([x.tobytes() for x in np.split(answers, ends[:-1])], pa.binary()),
+        })
+
+    def choose(table: pa.Table, replies: pa.Table) -> pa.Table:
+        sets = shard_sets(table)
+        # A shard's shingles in order lie in the same order over the parts.
+        keys, holders = np.unique(np.concatenate(sets)), unpacked(replies.sort_by("part")["holders"], np.uint8)
+        chosen = [rarest(s, holders[np.searchsorted(keys, s)], percent) if len(s) else s for s in sets]
+        ids = np.repeat(table["id"].to_numpy(), [len(s) for s in chosen])
+        keys, ids, links = _stars(np.concatenate(chosen), ids)
+        found = pa.Table.from_batches(packed_by_part(parts, keys, ids))
+        # Links found here pass through any task.
+        own = pa.table({"part": [int(table["shard"][0].as_py()) % parts], "keys": [links.astype(np.int64).tobytes()], "value0": pa.nulls(1, pa.binary())})
+        return pa.concat_tables([found, own.cast(found.schema)])
 
     def link(table: pa.Table) -> pa.Table:
         keyed = table.filter(table["value0"].is_valid())
@@ -144,7 +140,10 @@ def candidate_links(docs: DataFrame, words: int, percent: int, shingles: int) ->
         links = np.concatenate([links, unpacked(table.filter(table["value0"].is_null())["keys"], np.int64).reshape(-1, 2)])
         return pa.table({"a": links[:, 0], "b": links[:, 1]})
 
-    dealt = docs.mapInArrow(deal, "part long, keys binary, value0 binary")
+    offers = rows.groupBy("shard").applyInArrow(offer, "part long, keys binary, value0 binary, shard long")
+    # Both passes over the text belong to one query, so that Spark deals the documents out only once.
+    replies = offers.groupBy("part").applyInArrow(count, "shard long, part long, holders binary")
+    dealt = rows.groupBy("shard").cogroup(replies.groupBy("shard")).applyInArrow(choose, "part long, keys binary, value0 binary")
     return dealt.groupBy("part").applyInArrow(link, "a long, b long")
 
 

@@ -97,12 +97,26 @@ def without_repeated_lines(texts):
 
 
 @pytest.mark.parametrize(("shared", "one", "other", "percent"), [(4, 1, 0, 80), (8, 1, 1, 80), (16, 2, 2, 80), (9, 1, 0, 90), (18, 1, 1, 90)])
-def test_sets_at_the_threshold_share_a_key(shared, one, other, percent):
+def test_sets_at_the_threshold_share_a_rare_shingle(shared, one, other, percent):
     rng = np.random.default_rng(5)
     for _ in range(3000):
         found = rng.integers(0, 1 << 64, shared + one + other, np.uint64)
         a, b = np.sort(found[: shared + one]), np.sort(np.append(found[:shared], found[shared + one :]))
-        assert len(np.intersect1d(ngram_join.part_keys(a, percent), ngram_join.part_keys(b, percent)))
+        # Shared shingles have at least two holders, here often more than the others.
+        holders = dict(zip(found.tolist(), np.append(rng.integers(2, 9, shared), rng.integers(1, 5, one + other)).tolist()))
+        keys = [ngram_join.rarest(s, np.array([holders[x] for x in s.tolist()]), percent) for s in (a, b)]
+        assert len(np.intersect1d(*keys))
+
+
+def test_documents_of_one_template_are_no_candidates(spark):
+    """Half of each made-up text is shared by all, the other half its own."""
+    rng = random.Random(6)
+    word = lambda: "".join(rng.choices("abcdefghij", k=6))
+    template = " ".join(word() for _ in range(100))
+    rows = [(i, f"{template} {' '.join(word() for _ in range(100))}") for i in range(1000)]
+    docs = spark.createDataFrame([*rows, (1000, rows[7][1] + " more")], "id long, text string")
+    links = {tuple(sorted((r.a, r.b))) for r in ngram_join.candidate_links(docs, 5, 80, 200_000).collect() if r.a != r.b}
+    assert links == {(7, 1000)}
 
 
 def test_repeated_lines_keep_their_first_copy(docs, empty, texts):
