@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulseboard.operators import dashboard, rollups
+from pulseboard.operators import dashboard, durations, rollups
 from pulseboard.operators.ingest import accepted_events, encode_events
 from pulseboard.operators.quality import deduplicate_events as distinct_rows
 from pulseboard.schemas import QUARANTINE, USER_EVENT_COLUMNS, USER_EVENTS
@@ -27,6 +27,7 @@ from pulseboard.streaming.ingest import (
 
 ROLLUP = "hourly_engagement"
 KPIS = "engagement_kpis"
+VIEW_DURATIONS = "view_durations"
 
 
 def _warehouse(spark: SparkSession, out_dir: str | None, name: str) -> Warehouse:
@@ -222,6 +223,17 @@ def replay_minute_kpis(spark, tables_dir, out_dir=None):
     return replay_windows(_warehouse(spark, out_dir, "replay"), tables.wire_events(spark, tables_dir))
 
 
+def view_duration_percentiles(
+    spark, tables_dir, first_hour="2024-03-08 06:00:00", last_hour="2024-03-10 17:00:00", out_dir=None
+):
+    """Percentiles of viewing time for a span of hours, from stored partials; these are built where absent."""
+    prepare(spark)
+    wh = _warehouse(spark, out_dir, "durations")
+    if not wh.exists(VIEW_DURATIONS):
+        wh.overwrite(VIEW_DURATIONS, durations.view_duration_partials(tables.user_events(spark, tables_dir)))
+    return durations.view_duration_percentiles(wh.read(VIEW_DURATIONS), first_hour, last_hour)
+
+
 # -- publishing ---------------------------------------------------------------
 def publish_events(spark, tables_dir, out_dir=None, bootstrap_servers=None, topic="user_events"):
     """Encode stored events as keyed JSON messages and publish them; return the messages.

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pulseboard.operators import content, dashboard, freshness, history, log_audit, quality, recommend, rollups, sessions, users
+from pulseboard.operators import (
+    audiences, content, dashboard, freshness, history, log_audit, quality, recommend, rollups, sessions, unusual, users,
+)
 from pulseboard.session import prepare
 from pulseboard.sources import tables
 
@@ -182,6 +184,14 @@ def recommend_content(spark, tables_dir, split_date="2024-03-10"):
     return recommend.recommend_content(_events(spark, tables_dir), split_date)
 
 
+def audience_overlap(spark, tables_dir, chosen=None):
+    return audiences.audience_overlap(_events(spark, tables_dir), chosen or audiences.AUDIENCES)
+
+
+def unusual_hours(spark, tables_dir, season="day"):
+    return unusual.unusual_hours(_events(spark, tables_dir), season)
+
+
 def engagement_cube(spark, tables_dir):
     return history.engagement_cube(_events(spark, tables_dir))
 
