@@ -175,7 +175,7 @@ def test_replayed_batches_are_not_stored_twice(spark, data_dir, scratch):
     ingest_available(log(), wh)
     root = f"{scratch}/rollup"
     run_to_end(aggregates.start_hourly_rollup(log(), root, f"{root}/_ck", {"availableNow": True}))
-    assert _forget_last_commit(paths.checkpoint) == 2
+    assert _forget_last_commit(f"{wh.root}/_checkpoints/ingest") == 2
     assert _forget_last_commit(f"{root}/_ck") == 2
     ingest_available(log(), wh)
     run_to_end(aggregates.start_hourly_rollup(log(), root, f"{root}/_ck", {"availableNow": True}))
