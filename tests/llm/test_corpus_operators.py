@@ -128,6 +128,19 @@ def test_repeated_lines_keep_their_first_copy(docs, empty, texts):
     assert line_dedup.remove_repeated_lines(empty).count() == 0
 
 
+def test_borders_survive_an_inserted_line(spark):
+    """Made-up lines: one more line moves no border but those beside it."""
+    lines = [f"line {i} of the text" for i in range(200)]
+    rows = [(0, 0, "\n".join(lines)), (1, 0, "\n".join([*lines[:90], "a new one", *lines[90:]]))]
+    hashes = line_dedup.line_hashes(spark.createDataFrame(rows, "id long, version long, text string"))
+    found = {r.id: set(r.starts) for r in hashes.select("id", line_dedup.chunk_borders(F.col("hashes")).alias("starts")).collect()}
+    assert 25 < len(found[0]) < 80
+    moved = {i if i < 90 else i + 1 for i in found[0]}
+    assert moved ^ found[1] <= {90, 91}
+    spans = line_dedup.repeated_spans(line_dedup.chunks(hashes), "test-chunks").where("later").collect()
+    assert sum(r.end - r.start for r in spans) > 100
+
+
 def test_short_passages_go_whatever_surrounds_them(spark):
     line = lambda name, n=30: " ".join(f"{name}{k}" for k in range(n))
     rows = [(0, f"{line('a')}\n{line('b')}\n\n{line('c')}\n{line('long', 51)}\nThanks")]
