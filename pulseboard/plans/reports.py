@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pulseboard.operators import (
-    audiences, content, dashboard, freshness, history, log_audit, quality, recommend, rollups, sessions, unusual, users,
+    audiences, content, dashboard, freshness, history, log_audit, paths, quality, recommend, rollups, sessions, unusual, users,
 )
-from pulseboard.session import prepare
+from pulseboard.session import checkpoint_root, prepare
 from pulseboard.sources import tables
 
 
@@ -218,6 +218,12 @@ def rollup_reconciliation(spark, tables_dir):
 
 
 # -- event log audits ---------------------------------------------------------
+def frequent_content_paths(spark, tables_dir):
+    events = _events(spark, tables_dir)
+    checkpoint_root(spark)
+    return paths.frequent_content_paths(events)
+
+
 def reject_reason_summary(spark, tables_dir):
     return log_audit.reject_reason_summary(_log(spark, tables_dir))
 

@@ -15,7 +15,7 @@ from pulseboard.plans.maintenance import wire_log_stream
 from pulseboard.session import fresh_dir, prepare
 from pulseboard.sources import tables
 from pulseboard.sources.warehouse import Warehouse
-from pulseboard.streaming import aggregates
+from pulseboard.streaming import aggregates, live_reports
 from pulseboard.streaming.common import run_to_end
 from pulseboard.streaming.ingest import FACTS, ingest_available
 
@@ -92,3 +92,21 @@ def stream_action_totals(spark, tables_dir, out_dir=None):
     )
     run_to_end(q)
     return aggregates.read_action_totals(spark, root).select("action", F.col("events").cast("bigint"))
+
+
+def stream_silent_partitions(spark, tables_dir, out_dir=None, limit_minutes: int = 15):
+    """Alerts for log partitions that fell silent while the log went on."""
+    prepare(spark)
+    root = out_dir or fresh_dir(spark, "stream-silences")
+    log = wire_log_stream(spark, tables_dir)
+    run_to_end(live_reports.start_silence_alerts(log, root, f"{root}/_checkpoints/silences", limit_minutes, AVAILABLE_NOW))
+    return live_reports.read_silences(spark, root)
+
+
+def stream_trending_content(spark, tables_dir, out_dir=None):
+    """Each hour's most active content, ranked anew after every batch."""
+    prepare(spark)
+    root = out_dir or fresh_dir(spark, "stream-trending")
+    log = wire_log_stream(spark, tables_dir)
+    run_to_end(live_reports.start_trending_content(log, root, f"{root}/_checkpoints/trending", AVAILABLE_NOW))
+    return live_reports.read_trending_content(spark, root)

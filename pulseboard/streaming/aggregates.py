@@ -12,6 +12,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -63,7 +65,9 @@ def read_kpis(spark: SparkSession, table_path: str) -> DataFrame:
 COMPACTED_BATCH = -1
 
 
-def compact_partials(wh: Warehouse, before: int) -> None:
+def compact_partials(
+    wh: Warehouse, before: int, table: str = PARTIALS_TABLE, fold: Callable[[DataFrame, int], DataFrame] = fold_partials
+) -> None:
     """Fold the partials of all batches before ``before`` into one part, in one commit.
 
     The table then holds one part per key for the history plus the latest
@@ -71,12 +75,12 @@ def compact_partials(wh: Warehouse, before: int) -> None:
     current batch is never folded, so replaying it still overwrites only its
     own partials.
     """
-    state = wh.current(PARTIALS_TABLE)
+    state = wh.current(table)
     older = sorted({v for part in state["parts"] for v in part["values"] if int(v) < before})
     if len(older) < 2:
         return
-    partials = wh.read(PARTIALS_TABLE).where(F.col("batch_id") < F.lit(before))
-    wh.replace_partitions(PARTIALS_TABLE, fold_partials(partials, COMPACTED_BATCH), older + [str(COMPACTED_BATCH)])
+    partials = wh.read(table).where(F.col("batch_id") < F.lit(before))
+    wh.replace_partitions(table, fold(partials, COMPACTED_BATCH), older + [str(COMPACTED_BATCH)])
 
 
 def start_hourly_rollup(
