@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 STEP_SECONDS = 30 * 60
 SPAN_SECONDS = 4 * 60 * 60
+# Into how many parts the views of one content are dealt.
+PARTS = 64
 
 
 def _surroundings(views: DataFrame) -> DataFrame:
@@ -49,7 +51,9 @@ def frequent_content_paths(events: DataFrame, min_users: int = 5, min_percent: i
     pairs = followed(steps, "first", "second").checkpoint()
     sources = pairs.groupBy(F.col("second").alias("middle")).agg(F.collect_set("first").alias("sources"))
     targets = pairs.groupBy(F.col("first").alias("middle")).agg(F.collect_set("second").alias("targets"))
-    through = around.join(sources, "middle").join(targets, "middle").select(
+    ends = sources.join(targets, "middle").withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+    around = around.withColumn("part", F.pmod(F.xxhash64("user_id", "before", "after"), F.lit(PARTS)).cast("int"))
+    through = around.join(ends, ["middle", "part"]).select(
         "user_id", "middle", F.array_intersect("before", "sources").alias("before"), F.array_intersect("after", "targets").alias("after")
     )
     through = through.select("user_id", F.explode("before").alias("first"), "middle", "after")
