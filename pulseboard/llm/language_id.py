@@ -1,6 +1,6 @@
 """Language identification with Bloom filters that hold one bit per language.
 
-Every slot of the filter is a 64-bit mask. An n-gram that is frequent in a language sets
+Every slot of the filter is a mask of as many 64-bit words as the languages need. An n-gram that is frequent in a language sets
 that language's bit in its slots; combining the slots of an n-gram with AND returns all
 languages that contain it at once. A text's score in a language is the share of its
 n-grams whose mask has the language's bit, less the share expected from false positives.
@@ -26,7 +26,7 @@ SLOT_BITS = 20
 # given part of its share in the language where it is most frequent.
 LEAST_SHARE = 2e-5
 LEAST_OF_HIGHEST = 0.2
-MAX_LANGUAGES = 64
+WORD_BITS = 64
 UNDETERMINED = "und"
 
 
@@ -37,7 +37,7 @@ def held_out(doc_id: Column) -> Column:
 
 @dataclass
 class LanguageFilter:
-    """The languages by bit, the slots, and the odds that a foreign n-gram passes for each."""
+    """The languages by bit, the slots of each mask word, and the odds that a foreign n-gram passes for each."""
 
     languages: list[str]
     slots: np.ndarray
@@ -50,11 +50,10 @@ def _slots(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return (h & mask).astype(np.int64), (h >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
 
 
-def learn_languages(docs: DataFrame, max_docs: int = 40_000) -> LanguageFilter:
-    """Learn from the texts with a known ``lang``, about ``max_docs`` of them drawn by id.
+def learn_languages(docs: DataFrame, docs_per_language: int = 10_000) -> LanguageFilter:
+    """Learn every known ``lang`` from about ``docs_per_language`` of its texts, drawn by id, or all if it has fewer.
 
-    At most ``1 / LEAST_SHARE`` n-grams per language reach the driver. Of more than
-    ``MAX_LANGUAGES`` languages the most frequent are learned.
+    At most ``1 / LEAST_SHARE`` n-grams per language reach the driver.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -71,20 +70,24 @@ def learn_languages(docs: DataFrame, max_docs: int = 40_000) -> LanguageFilter:
                 )
 
     known = docs.where("lang is not null and text is not null")
-    share = max_docs / max(1, known.count())
-    sample = known.where(uniform(3, "doc_id") < share).select("lang", "text").repartition(16)
+    # One row per language, which the filter holds on the driver anyway.
+    sizes = F.broadcast(known.groupBy("lang").agg(F.count("*").alias("texts")))
+    drawn = uniform(3, "doc_id") * F.col("texts") < docs_per_language
+    sample = known.select("doc_id", "lang", "text").join(sizes, "lang").where(drawn).select("lang", "text").repartition(16)
     counts = stored(sample.mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n")), "language-grams")
-    totals = counts.groupBy("lang").agg(F.sum("n").alias("total")).orderBy(F.desc("total"), "lang").limit(MAX_LANGUAGES)
+    totals = counts.groupBy("lang").agg(F.sum("n").alias("total")).orderBy(F.desc("total"), "lang")
     shares = counts.join(F.broadcast(totals), "lang").select("lang", "gram", (F.col("n") / F.col("total")).alias("share"))
     highest = shares.groupBy("gram").agg(F.max("share").alias("highest"))
     kept = shares.where(F.col("share") >= LEAST_SHARE).join(highest, "gram").where(F.col("share") >= LEAST_OF_HIGHEST * F.col("highest"))
     found = kept.select("lang", "gram").toPandas()
     languages = [r.lang for r in totals.collect()]
-    slots, odds = np.zeros(1 << SLOT_BITS, np.uint64), []
-    for bit, lang in enumerate(languages):
-        for at in _slots(found["gram"][found["lang"] == lang].to_numpy().astype(np.uint64)):
-            slots[at] |= np.uint64(1 << bit)
-        odds.append(((slots >> np.uint64(bit)) & np.uint64(1)).mean() ** 2)
+    slots, odds = np.zeros((len(languages) // WORD_BITS + 1, 1 << SLOT_BITS), np.uint64), []
+    grams = dict(list(found.groupby("lang")["gram"]))
+    for number, lang in enumerate(languages):
+        word, bit = divmod(number, WORD_BITS)
+        for at in _slots(grams[lang].to_numpy().astype(np.uint64)) if lang in grams else ():
+            slots[word, at] |= np.uint64(1 << bit)
+        odds.append(((slots[word] >> np.uint64(bit)) & np.uint64(1)).mean() ** 2)
     return LanguageFilter(languages, slots, np.array(odds))
 
 
@@ -92,12 +95,13 @@ def _shares(texts: Texts, model: LanguageFilter) -> np.ndarray:
     """Per document and language, the share of n-grams found, corrected for false positives."""
     grams, doc = byte_grams(texts.lowered(), GRAM_BYTES)
     a, b = _slots(grams)
-    masks = model.slots[a] & model.slots[b]
     total = np.maximum(np.bincount(doc, minlength=len(texts)), 1)
-    hits = [
-        np.bincount(doc[(masks >> np.uint64(bit)) & np.uint64(1) == 1], minlength=len(texts))
-        for bit in range(len(model.languages))
-    ]
+    hits = []
+    for number in range(len(model.languages)):
+        word, bit = divmod(number, WORD_BITS)
+        if not bit:
+            masks = model.slots[word][a] & model.slots[word][b]
+        hits.append(np.bincount(doc[(masks >> np.uint64(bit)) & np.uint64(1) == 1], minlength=len(texts)))
     shares = np.stack(hits, 1) / total[:, None]
     return np.clip((shares - model.false_positives) / (1 - model.false_positives), 0, 1)
 

@@ -304,6 +304,21 @@ def test_languages_and_toxic_texts_are_told_apart(spark, empty):
     assert toxicity.score_toxicity(docs, toxicity.learn_toxicity(empty, train.limit(0))).count() == len(rows)
 
 
+def test_more_languages_than_a_mask_word_holds_and_a_rare_one(spark):
+    """70 made-up languages, each with its own words; the last has 3 texts to learn from, the first 600."""
+    rng = random.Random(12)
+    rows = []
+    for lang in range(70):
+        vocabulary = ["".join(rng.choices("abcdefghijklmnop", k=6)) for _ in range(40)]
+        texts = {0: 600, 69: 3}.get(lang, 12)
+        rows += [(len(rows) + i, " ".join(rng.choices(vocabulary, k=50)), f"l{lang}", i < texts) for i in range(texts + 2)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, learn boolean")
+    model = language_id.learn_languages(docs.where("learn"), docs_per_language=20)
+    assert len(model.languages) == 70
+    got = {r.doc_id: r.lang_pred for r in language_id.identify_language(docs.where("not learn"), model).collect()}
+    assert got == {i: lang for i, _, lang, learn in rows if not learn}
+
+
 @pytest.mark.parametrize("length", [1, 3, 4, 6, 8])
 def test_byte_grams_stay_inside_their_text(length):
     # Rows made up for the test.
