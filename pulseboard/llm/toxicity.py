@@ -26,6 +26,8 @@ FEATURES = 4096
 LEAST_SURPRISE = 25.0
 THRESHOLD = 0.7
 _SIEVE_BITS = 18
+# Rows of n-gram counts handed to Spark at once.
+_ROWS_SENT = 100_000
 
 
 @dataclass
@@ -38,13 +40,37 @@ class ToxicityModel:
     sieve: np.ndarray
 
 
-def _grams(texts: Texts, wanted: Callable[[np.ndarray], np.ndarray] | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """All (``wanted``) n-grams in lower case, and the document of each."""
+def _grams(texts: Texts, wanted: Callable[[np.ndarray], np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """All ``wanted`` n-grams in lower case, and the document of each."""
     lowered = texts.lowered()
     found = [byte_grams(lowered, n, wanted) for n in GRAM_BYTES]
     return np.concatenate([g for g, _ in found]), np.concatenate([d for _, d in found])
 
 
+def _gram_sets(texts: Texts) -> list[np.ndarray]:
+    """The distinct n-grams of each document in lower case."""
+    lowered, by_length = texts.lowered(), []
+    for n in GRAM_BYTES:
+        grams, doc = byte_grams(lowered, n)
+        by_length.append(np.split(grams, np.searchsorted(doc, np.arange(1, len(texts)))))
+    return [np.unique(np.concatenate(parts)) for parts in zip(*by_length)]
+
+
+def gram_counts(texts: Texts, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct n-grams, how many documents hold each, and how many toxic ones.
+
+    Documents are sorted one by one, so the memory needed beside the n-grams themselves stays small.
+    """
+    sets = _gram_sets(texts)
+    found, n = np.unique(np.concatenate(sets), return_counts=True)
+    bad = np.zeros(len(found), np.int64)
+    toxic_sets = [grams for grams, label in zip(sets, toxic) if label]
+    if toxic_sets:
+        grams, times = np.unique(np.concatenate(toxic_sets), return_counts=True)
+        bad[np.searchsorted(found, grams)] = times
+    return found, n, bad
+
+
 def _sieve_slot(grams: np.ndarray) -> np.ndarray:
     return (mix(grams) >> np.uint64(64 - _SIEVE_BITS)).astype(np.int64)
 
@@ -83,16 +109,12 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, max_docs: int = 20_000) -
         for batch in batches:
             toxic = batch.column("toxic").to_numpy()
             for texts in slices(batch.column("text")):
-                grams, doc = _grams(texts)
-                order = np.lexsort((grams, doc))
-                grams, doc = grams[order], doc[order]
-                once = np.append(True, (grams[1:] != grams[:-1]) | (doc[1:] != doc[:-1]))[: len(grams)]
-                found, at = np.unique(grams[once], return_inverse=True)
-                bad = np.bincount(at, toxic[texts.first + doc[once]], len(found))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(found.astype(np.int64)), pa.array(np.bincount(at, minlength=len(found))), pa.array(bad.astype(np.int64))],
-                    names=["gram", "n", "bad"],
-                )
+                found, n, bad = gram_counts(texts, toxic[texts.first :])
+                for at in range(0, len(found), _ROWS_SENT):
+                    part = slice(at, at + _ROWS_SENT)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(found[part].view(np.int64)), pa.array(n[part]), pa.array(bad[part])], names=["gram", "n", "bad"]
+                    )
 
     known = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").cast("long").alias("toxic"))
     share = max_docs / max(1, known.count())

@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -333,3 +334,27 @@ def test_byte_grams_stay_inside_their_text(length):
     assert found == [
         (i, int.from_bytes(text[at : at + length], "little")) for i, text in enumerate(data) for at in range(len(text) - length + 1)
     ]
+
+
+def test_counting_byte_runs_takes_little_memory():
+    # Random texts made up for the test.
+    letters = np.frombuffer(b"abcdefgh ABCDEFGH", np.uint8)
+    codes = np.random.default_rng(3).integers(0, len(letters), 2_000_000)
+    rows = [part.tobytes().decode() for part in np.split(letters[codes], 1000)] + ["", "abcdefgh", "ABCDEFGHabcdefgh"]
+    toxic = np.arange(len(rows)) % 2
+    (texts,) = slices(pa.array(rows, pa.string()))
+    tracemalloc.start()
+    try:
+        grams, n, bad = toxicity.gram_counts(texts, toxic)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 100 * len(texts.data)
+    want, want_bad = Counter(), Counter()
+    for row, label in zip(rows, toxic):
+        data = row.lower().encode()
+        held = {int.from_bytes(data[at : at + k], "little") for k in toxicity.GRAM_BYTES for at in range(len(data) - k + 1)}
+        want.update(held)
+        want_bad.update(held if label else ())
+    assert dict(zip(grams.tolist(), n.tolist())) == want
+    assert {g: b for g, b in zip(grams.tolist(), bad.tolist()) if b} == want_bad
