@@ -8,6 +8,11 @@ the already aggregated rows, which hold one row per pair of keys.
 
 from __future__ import annotations
 
+import itertools
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -342,23 +347,64 @@ def content_trending_score(events: DataFrame, k: int = 10, baseline_hours: int =
 
 
 CUBE_KEYS = ("event_date", "action", "platform", "region")
+# Rows whose groupings are counted together.
+_CUBE_ROWS = 200_000
+
+
+def _whole_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Rows sorted by ``id``, in tables of at least ``_CUBE_ROWS`` that split no id."""
+    held, rows = [], 0
+    for batch in batches:
+        held.append(batch)
+        rows += len(batch)
+        if rows < _CUBE_ROWS or batch["id"][0] == batch["id"][-1]:
+            continue
+        # The last id may go on in the next batch.
+        end = pc.index(batch["id"], batch["id"][-1]).as_py()
+        yield pa.Table.from_batches([*held[:-1], batch.slice(0, end)])
+        held, rows = [batch.slice(end)], len(batch) - end
+    if rows:
+        yield pa.Table.from_batches(held)
+
+
+def _count_groupings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Events, users and content of some ids for every subset of the keys."""
+    for table in _whole_ids(batches):
+        coded = {c: table[c].combine_chunks().dictionary_encode("encode") for c in (*CUBE_KEYS, "id")}
+        rows = pa.table({**{c: codes.indices for c, codes in coded.items()}, "is_user": table["is_user"], "n": table["n"]})
+        real = pc.is_valid(coded["id"].dictionary)
+        for size in range(len(CUBE_KEYS) + 1):
+            for kept in itertools.combinations(CUBE_KEYS, size):
+                per_id = rows.group_by([*kept, "is_user", "id"], use_threads=False).aggregate([("n", "sum")])
+                user, known = per_id["is_user"], real.take(per_id["id"].combine_chunks())
+                measures = {
+                    "events": pc.if_else(user, per_id["n_sum"], 0),
+                    "unique_users": pc.and_(user, known).cast(pa.int64()),
+                    "unique_content": pc.and_(pc.invert(user), known).cast(pa.int64()),
+                }
+                found = pa.table({**{c: per_id[c] for c in kept}, **measures}).group_by(list(kept), use_threads=False)
+                found = found.aggregate([(m, "sum") for m in measures])
+                keys = [
+                    coded[c].dictionary.take(found[c].combine_chunks()) if c in kept else pa.nulls(len(found), table[c].type)
+                    for c in CUBE_KEYS
+                ]
+                sums = [found[f"{m}_sum"].combine_chunks() for m in measures]
+                yield pa.RecordBatch.from_arrays([*keys, *sums], names=[*CUBE_KEYS, *measures])
 
 
 def engagement_cube(events: DataFrame) -> DataFrame:
     """Events, users and content for every subset of day, action, platform and region.
 
     A null key stands for all its values. Events are first reduced to one row per full
-    key and user, and per full key and content id: only these are repeated for the 16
-    groupings, never the events themselves.
+    key and user, and per full key and content id. All rows of an id then go to one task, which
+    finds the id's distinct keys in each of the 16 groupings: only counts per key are shuffled after that.
     """
-    users = events.groupBy(*CUBE_KEYS, "user_id").agg(F.count("*").alias("n")).cube(*CUBE_KEYS).agg(
-        F.sum("n").alias("events"), F.count_distinct("user_id").alias("unique_users"), F.lit(0).alias("unique_content")
-    )
-    content = events.select(*CUBE_KEYS, "content_id").distinct().cube(*CUBE_KEYS).agg(
-        F.lit(0).alias("events"), F.lit(0).alias("unique_users"), F.count_distinct("content_id").alias("unique_content")
-    )
+    ids = F.array(*[F.struct(F.lit(c == "user_id").alias("is_user"), F.col(c).alias("id")) for c in ("user_id", "content_id")])
+    cells = events.select(*CUBE_KEYS, F.inline(ids)).groupBy(*CUBE_KEYS, "is_user", "id").agg(F.count("*").alias("n"))
     measures = ("events", "unique_users", "unique_content")
-    return users.unionByName(content).groupBy(*CUBE_KEYS).agg(*[F.sum(m).alias(m) for m in measures])
+    schema = "event_date date, action string, platform string, region string, " + ", ".join(f"{m} long" for m in measures)
+    counts = cells.repartition("id").sortWithinPartitions("id").mapInArrow(_count_groupings, schema)
+    return counts.groupBy(*CUBE_KEYS).agg(*[F.sum(m).alias(m) for m in measures])
 
 
 ENGAGEMENT_CUBE_SQL = """
